@@ -12,9 +12,11 @@ cells are four times as large. Ties go to the lowest target id.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField,
@@ -23,6 +25,10 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField,
 from encinar.functions.geo import EARTH_RADIUS
 from encinar.session import checkpoint_root
 
+# The task functions below run in Python workers; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RESULT = StructType([
     StructField("_qid", LongType()),
     StructField("ID", LongType()),

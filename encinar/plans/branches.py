@@ -184,10 +184,17 @@ def citizen_records(observations: DataFrame, taxa: DataFrame, grid: DataFrame,
     })
 
 
+_OCCURRENCE_TYPES = {"LONGITUD": "double", "LATITUD": "double"}
+
+
+def conform_column(name: str) -> F.Column:
+    """One occurrence-layout column with its published type."""
+    return F.col(f"`{name}`").cast(_OCCURRENCE_TYPES.get(name, "string")).alias(name)
+
+
 def conform(df: DataFrame, columns: list[str] = OCCURRENCE_COLUMNS) -> DataFrame:
     """Pick the occurrence layout, with explicit types so the union agrees."""
-    typed = {"LONGITUD": "double", "LATITUD": "double"}
-    return df.select(*[F.col(f"`{c}`").cast(typed.get(c, "string")).alias(c) for c in columns])
+    return df.select(*[conform_column(c) for c in columns])
 
 
 def unified_occurrences(branches: list[DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ from encinar.operators.taxonomy import accepted_names as accepted_names_op
 from encinar.operators.versions import latest_versions
 from encinar.plans import branches as B
 from encinar.profile import OAK_PROFILE
-from encinar.schemas import MANIFEST_COLUMNS, SPECIES_KEYS
+from encinar.schemas import FIELD_COLUMNS, MANIFEST_COLUMNS, SPECIES_KEYS
 from encinar.sources.tables import read_table, write_table
 
 
@@ -99,14 +99,23 @@ def _branch_rows(s: Store) -> DataFrame:
     return spec.select(*cols).unionByName(lit.select(*cols)).unionByName(cit.select(*cols))
 
 
+# Working columns published next to the occurrence layout by the branch queries.
+BRANCH_COLUMNS = ["record_id", "ID_SP", "elevation", "min_elev", "max_elev", "mean_elev", "tol",
+                  "inRange"]
+
+
+def _branch_table(df: DataFrame) -> DataFrame:
+    return df.select(*[B.conform_column(c) for c in B.OCCURRENCE_COLUMNS], *BRANCH_COLUMNS)
+
+
 def literature_records(spark: SparkSession, root: str) -> DataFrame:
-    """Literature records in the occurrence layout, with their working columns."""
-    return _literature(Store(spark, root))
+    """Literature records in the occurrence layout, followed by their elevation-check columns."""
+    return _branch_table(_literature(Store(spark, root)))
 
 
 def citizen_records(spark: SparkSession, root: str) -> DataFrame:
-    """Current citizen observations in the occurrence layout, with their working columns."""
-    return _citizen(Store(spark, root))
+    """Current citizen observations in the occurrence layout, followed by their elevation-check columns."""
+    return _branch_table(_citizen(Store(spark, root)))
 
 
 def unified_occurrences(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +126,7 @@ def unified_occurrences(spark: SparkSession, root: str) -> DataFrame:
 def field_records(spark: SparkSession, root: str) -> DataFrame:
     """The 20-column field-survey table."""
     s = Store(spark, root)
-    return B.field_records(s.individuals, s.taxa)
+    return B.field_records(s.individuals, s.taxa).select(*[F.col(f"`{c}`") for c in FIELD_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
