@@ -61,14 +61,16 @@ def edge_bands(edges: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT,
     return banded.groupBy("band").agg(F.collect_list(edge).alias("edges"))
 
 
-def _containing(x: Column, y: Column, edges: Column) -> tuple[Column, Column]:
-    """(crossings, lowest feature id with an odd crossing count) for point (x, y)."""
-    crossing = F.filter(edges, lambda e: ((e["y1"] > y) != (e["y2"] > y)) & (
+def _crossings(x: Column, y: Column, edges: Column) -> Column:
+    """Edges crossed by the ray from (x, y) towards increasing x (half-open in y)."""
+    return F.filter(edges, lambda e: ((e["y1"] > y) != (e["y2"] > y)) & (
         x < e["x1"] + F.try_divide((y - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"])))
-    ids = F.transform(crossing, lambda e: e["fid"])
-    odd = F.filter(F.array_distinct(ids),
-                   lambda f: F.size(F.filter(ids, lambda g: g == f)) % 2 == 1)
-    return crossing, F.array_min(odd)
+
+
+def _odd_lowest(ids: Column) -> Column:
+    """Lowest id that occurs an odd number of times in ``ids``."""
+    return F.array_min(F.filter(F.array_distinct(ids),
+                                lambda f: F.size(F.filter(ids, lambda g: g == f)) % 2 == 1))
 
 
 def locate_points(points: DataFrame, layer: DataFrame, lon: str, lat: str,
@@ -89,13 +91,16 @@ def locate_points(points: DataFrame, layer: DataFrame, lon: str, lat: str,
     x, y = mercator_x(lon), mercator_y(lat)
     pts = points.withColumn("_band", F.when(_col(lon).isNotNull() & _col(lat).isNotNull(),
                                             F.floor(y / F.lit(band_height)).cast("long")))
-    joined = pts.join(bands, "_band", "left")
-    crossing, fid = _containing(x, y, F.col("_edges"))
-    joined = joined.withColumn(out_id, fid)
+    # Each step is its own projection so the arrays are computed once per row.
+    joined = (pts.join(bands, "_band", "left")
+                 .withColumn("_cross", _crossings(x, y, F.col("_edges")))
+                 .drop("_edges")
+                 .withColumn("_ids", F.transform("_cross", lambda e: e["fid"]))
+                 .withColumn(out_id, _odd_lowest(F.col("_ids"))))
     for attr, out in out_attrs.items():
-        chosen = F.filter(crossing, lambda e: e["fid"] == F.col(out_id))
+        chosen = F.filter("_cross", lambda e: e["fid"] == F.col(out_id))
         joined = joined.withColumn(out, F.get(chosen, 0)[attr])
-    return joined.drop("_band", "_edges")
+    return joined.drop("_band", "_cross", "_ids")
 
 
 def with_grid_value(df: DataFrame, grid: DataFrame, lon: str, lat: str,
