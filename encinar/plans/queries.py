@@ -57,7 +57,7 @@ def species_flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Preserved specimens per species id and elevation flag (NULL is a group and a value)."""
     a = _audit(Store(spark, root))
     return (a.groupBy("ID_SP", "inRange")
-             .agg(F.first("specificEpithet", ignorenulls=True).alias("specificEpithet"),
+             .agg(F.min("specificEpithet").alias("specificEpithet"),
                   F.count(F.lit(1)).alias("n_records"))
              .select("ID_SP", "specificEpithet", "inRange", "n_records"))
 
@@ -238,7 +238,8 @@ def species_accumulation(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     t = accepted_taxa(s.taxa).select(F.col("ID_SP").alias("_tid"))
     p = _preserved(s).filter(is_whole_number_text("year"))
-    j = p.join(t, p["ID_SP"] == t["_tid"], "inner").withColumn("year", F.col("year").cast("int"))
+    # A semi-join: each specimen counts once even if its id has several taxon rows.
+    j = p.join(t, p["ID_SP"] == t["_tid"], "left_semi").withColumn("year", F.col("year").cast("int"))
     per_year = j.groupBy("year").agg(F.count(F.lit(1)).alias("n_records"))
     first = j.groupBy("ID_SP").agg(F.min("year").alias("year")) \
              .groupBy("year").agg(F.count(F.lit(1)).alias("new_species"))
