@@ -6,7 +6,8 @@ the linkage distance; a cell is therefore one node of the graph, and points
 at the same spot collapse before any pair is formed. Cells farther apart
 but within reach are linked when their point bounding boxes cannot rule a
 link out and a pair of their distinct positions is within the distance.
-Connected components of the cell graph give the clusters.
+Connected components of the cell graph give the clusters. Every join here
+has two sides that grow with the data, so each is a sort-merge join.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     other = cells.select(F.col("cell").alias("ncell"), F.col("lat0").alias("nlat0"),
                          F.col("lat1").alias("nlat1"), F.col("lon0").alias("nlon0"),
                          F.col("lon1").alias("nlon1"))
-    pairs = offs.join(other, "ncell")
+    pairs = offs.join(other.hint("merge"), "ncell")
     near = (F.col("di") <= 1) & (F.abs(F.col("dj")) <= 1)
     # Lower bound of any distance between the two boxes: latitude gap, and
     # the longitude gap shrunk by the cosine of the farthest latitude.
@@ -72,13 +73,13 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     spots = pts.select("cell", "lat", "lon").distinct()
     a = spots.select(F.col("cell"), F.col("lat").alias("alat"), F.col("lon").alias("alon"))
     b = spots.select(F.col("cell").alias("ncell"), F.col("lat").alias("blat"), F.col("lon").alias("blon"))
-    checked = (maybe.join(a, "cell").join(b, "ncell")
+    checked = (maybe.join(a.hint("merge"), "cell").join(b.hint("merge"), "ncell")
                     .filter(haversine_m("alat", "alon", "blat", "blon") <= F.lit(distance_m))
                     .select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct())
     labels = connected_components(sure.unionByName(checked))
-    cell_label = (cells.select("cell").join(labels, cells["cell"] == labels["node"], "left")
+    cell_label = (cells.select("cell").join(labels.hint("merge"), cells["cell"] == labels["node"], "left")
                        .select("cell", F.coalesce("component", "cell").alias("component")))
-    tagged = pts.join(cell_label, "cell")
+    tagged = pts.join(cell_label.hint("merge"), "cell")
     sizes = tagged.groupBy("component").agg(F.min("id").alias("cluster_id"),
                                             F.count(F.lit(1)).alias("cluster_size"))
-    return tagged.join(sizes, "component").select("id", "cluster_id", "cluster_size")
+    return tagged.join(sizes.hint("merge"), "component").select("id", "cluster_id", "cluster_size")

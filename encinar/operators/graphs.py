@@ -90,23 +90,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     def large_star(df):
         d = both_ways(df)
         m = d.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        out = d.filter(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("x"), "m")
+        out = d.filter(F.col("b") > F.col("a")).join(m.hint("merge"), "a").select(F.col("b").alias("x"), "m")
         return out.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")) \
                   .filter("u != v").distinct()
 
     def small_star(df):
         d = both_ways(df).filter(F.col("b") <= F.col("a"))
         m = d.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        j = d.join(m, "a")
+        j = d.join(m.hint("merge"), "a")
         out = j.select(F.col("b").alias("x"), "m").unionByName(j.select(F.col("a").alias("x"), "m"))
         return out.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")) \
                   .filter("u != v").distinct()
 
+    size = e.count()
     for _ in range(max_rounds):
         nxt = small_star(large_star(e)).checkpoint(eager=True)
-        changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if not changed:
+        # Both edge sets are duplicate-free, so equal sizes plus inclusion mean equality.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.exceptAll(e).isEmpty()
+        e, size = nxt, nxt_size
+        if same:
             break
     d = both_ways(e)
     return d.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))

@@ -130,6 +130,6 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
         left = res.filter(~F.col("_resolved")).select("_qid")
         if left.isEmpty() or side >= 360.0:
             break
-        pending = pending.join(left, "_qid", "left_semi").checkpoint(eager=True)
+        pending = pending.join(left.hint("merge"), "_qid", "left_semi").checkpoint(eager=True)
         side = min(360.0, side * growth)
-    return q.join(found, "_qid", "left").drop("_qid")
+    return q.join(found.hint("merge"), "_qid", "left").drop("_qid")

@@ -67,10 +67,10 @@ def _crossings(x: Column, y: Column, edges: Column) -> Column:
         x < e["x1"] + F.try_divide((y - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"])))
 
 
-def _odd_lowest(ids: Column) -> Column:
-    """Lowest id that occurs an odd number of times in ``ids``."""
-    return F.array_min(F.filter(F.array_distinct(ids),
-                                lambda f: F.size(F.filter(ids, lambda g: g == f)) % 2 == 1))
+def _odd_lowest(keys: Column) -> Column:
+    """Lowest (fid, attributes) struct whose fid occurs an odd number of times in ``keys``."""
+    return F.array_min(F.filter(F.array_distinct(keys),
+                                lambda k: F.size(F.filter(keys, lambda g: g["fid"] == k["fid"])) % 2 == 1))
 
 
 def locate_points(points: DataFrame, layer: DataFrame, lon: str, lat: str,
@@ -88,19 +88,23 @@ def locate_points(points: DataFrame, layer: DataFrame, lon: str, lat: str,
     bands = edge_bands(polygon_edges(layer, id_col, attrs=attrs), band_height, attrs)
     bands = bounded_broadcast(bands.withColumnRenamed("band", "_band")
                                    .withColumnRenamed("edges", "_edges"))
-    x, y = mercator_x(lon), mercator_y(lat)
-    pts = points.withColumn("_band", F.when(_col(lon).isNotNull() & _col(lat).isNotNull(),
-                                            F.floor(y / F.lit(band_height)).cast("long")))
-    # Each step is its own projection so the arrays are computed once per row.
+    located = _col(lon).isNotNull() & _col(lat).isNotNull()
+    pts = (points.withColumn("_px", F.when(located, mercator_x(lon)))
+                 .withColumn("_py", F.when(located, mercator_y(lat)))
+                 .withColumn("_band", F.floor(F.col("_py") / F.lit(band_height)).cast("long")))
+    # Each step is its own projection, and no lambda refers to a computed
+    # column used only once, so every array is built once per row.
+    def key(e):
+        return F.struct(e["fid"].alias("fid"), *[e[a].alias(a) for a in attrs])
+
     joined = (pts.join(bands, "_band", "left")
-                 .withColumn("_cross", _crossings(x, y, F.col("_edges")))
+                 .withColumn("_keys", F.transform(_crossings(F.col("_px"), F.col("_py"), F.col("_edges")), key))
                  .drop("_edges")
-                 .withColumn("_ids", F.transform("_cross", lambda e: e["fid"]))
-                 .withColumn(out_id, _odd_lowest(F.col("_ids"))))
+                 .withColumn("_best", _odd_lowest(F.col("_keys"))))
+    joined = joined.withColumn(out_id, F.col("_best.fid"))
     for attr, out in out_attrs.items():
-        chosen = F.filter("_cross", lambda e: e["fid"] == F.col(out_id))
-        joined = joined.withColumn(out, F.get(chosen, 0)[attr])
-    return joined.drop("_band", "_cross", "_ids")
+        joined = joined.withColumn(out, F.col("_best")[attr])
+    return joined.drop("_band", "_keys", "_best", "_px", "_py")
 
 
 def with_grid_value(df: DataFrame, grid: DataFrame, lon: str, lat: str,
