@@ -1,6 +1,6 @@
 """Graph operators over DataFrames: pointer chains and connected components.
 
-Both run as a short driver loop of distributed joins. Each round's state is
+Both run as a short loop, on the Spark driver, of distributed joins. Each round's state is
 checkpointed to the shared checkpoint folder, which cuts the plan lineage
 and lets a lost executor resume from the last round.
 """
