@@ -100,3 +100,13 @@ def parse_ymd(c) -> Column:
 
 def is_whole_number_text(c) -> Column:
     return F.trim(_col(c)).rlike(r"^[+-]?[0-9]+$")
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def day_start_utc(d) -> Column:
+    """Midnight UTC at the start of a date, as seconds since the epoch."""
+    return F.unix_date(_col(d)).cast("long") * 86400

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encinar.session import checkpoint_root
 
 # Largest side, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -16,16 +16,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialise a derived lookup table and broadcast it only when it is small.
 
-    The table is checkpointed to the shared checkpoint folder (so a lost
-    executor does not force recomputation of its inputs) and counted. Up to
-    ``max_rows`` it is marked for broadcast; beyond that the caller's join
-    stays a shuffle join and adaptive execution handles skew.
+    The table is cached and counted in one job (a lost cache block is
+    recomputed from its plan). Up to ``max_rows`` it is marked for
+    broadcast, and the broadcast is built from the cache; beyond that the
+    caller's join stays a shuffle join and adaptive execution handles skew.
     """
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    if saved.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):

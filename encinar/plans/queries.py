@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encinar.functions.geo import haversine_m
-from encinar.functions.text import (clean_text, is_decimal_text, is_whole_number_text,
-                                    parse_ymd, respell, text_columns, to_number, word_run)
+from encinar.functions.text import (clean_text, day_start_utc, is_decimal_text,
+                                    is_whole_number_text, parse_ymd, respell, text_columns,
+                                    to_number, utc_date, word_run)
 from encinar.operators import media as M
 from encinar.operators import spatial as S
 from encinar.operators.ordering import global_position, top_k, with_totals
@@ -33,11 +34,14 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
 
 def _audit(s: Store) -> DataFrame:
@@ -510,11 +514,10 @@ def observations_latest(spark: SparkSession, root: str) -> DataFrame:
 def late_observations(spark: SparkSession, root: str) -> DataFrame:
     """Current observations uploaded more than 365 days after they were made."""
     o = latest_versions(Store(spark, root).observations).filter(F.col("observed_on").isNotNull())
-    start = F.col("observed_on").cast("timestamp")
-    late = F.col("created_at") > start + F.expr("INTERVAL 365 DAYS")
+    late = F.unix_micros("created_at") > (day_start_utc("observed_on") + 365 * 86400) * 1_000_000
     return o.filter(late).select(
         "id", "observed_on", "created_at",
-        F.datediff(F.to_date("created_at"), F.col("observed_on")).cast("int").alias("lag_days"))
+        F.datediff(utc_date("created_at"), F.col("observed_on")).cast("int").alias("lag_days"))
 
 
 def observer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -691,8 +694,8 @@ def waypoint_track(spark: SparkSession, root: str) -> DataFrame:
 def daily_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Field days from the GPS log: points, path length and elevation span per UTC day."""
     t = _track(Store(spark, root).waypoints)
-    day = F.to_date("time")
-    same_day = F.to_date("_ptime") == day
+    day = utc_date("time")
+    same_day = utc_date("_ptime") == day
     return t.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.sum(F.when(same_day, F.col("step_m"))), F.lit(0.0)).alias("track_m"),
