@@ -19,7 +19,7 @@ spec1 AS (SELECT row_number() OVER () AS rowid, * FROM spec0 LEFT JOIN tax ON sp
 spec_st AS (SELECT ID_SP, stddev_samp(elevation) AS tol FROM spec1 GROUP BY ID_SP),
 spec AS (
   SELECT 'specimens' AS branch, s.gbifID AS record_id, s.ID_SP, s.tep AS epithet, s.elevation, s.lo AS min_elev, s.hi AS max_elev,
-    st.tol, CAST(CASE WHEN (s.elevation >= s.lo AND s.elevation <= s.hi) THEN 1 WHEN NOT (s.elevation >= s.lo AND s.elevation <= s.hi) AND (s.elevation >= s.lo - st.tol AND s.elevation <= s.hi + st.tol) THEN 2 WHEN NOT (s.elevation >= s.lo AND s.elevation <= s.hi) AND NOT (s.elevation >= s.lo - st.tol AND s.elevation <= s.hi + st.tol) THEN 0 END AS INTEGER) AS inRange, s.pid,
+    st.tol, CAST(CASE WHEN (s.elevation >= s.lo AND s.elevation <= s.hi) THEN 1 WHEN NOT (s.elevation >= s.lo AND s.elevation <= s.hi) AND (s.elevation >= s.lo - st.tol AND s.elevation <= s.hi + st.tol) THEN 2 WHEN NOT (s.elevation >= s.lo AND s.elevation <= s.hi) AND NOT (s.elevation >= s.lo - st.tol AND s.elevation <= s.hi + st.tol) THEN 0 END AS INTEGER) AS inRange, s.pid, s.rowid,
     cit.FUENTE, s.tgen AS GENERO, s.tep AS ESPECIE, coalesce(s.author, 'NA') || ' ' || coalesce(s.yearAuth, 'NA') AS AUTOR,
     s.ENDEMICIDAD, s.ESTATUS_IUCN, s.lon AS LONGITUD, s.lat AS LATITUD, cit.REFERENCIA_APA,
     coalesce(s.d, 'NA') || '/' || coalesce(s.m, 'NA') || '/' || coalesce(s.y, 'NA') AS FECHA
