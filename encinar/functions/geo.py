@@ -54,3 +54,10 @@ def haversine_py(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS) -> float:
 def grid_cell(value, origin: float, step: float) -> Column:
     """Index of the grid cell holding ``value`` for cells of ``step`` starting at ``origin``."""
     return F.floor((_col(value) - F.lit(origin)) / F.lit(step)).cast("long")
+
+
+def make_point(lon, lat) -> Column:
+    """A lon/lat point as ``struct<lon, lat>``; NULL when either coordinate is missing."""
+    lo, la = _col(lon), _col(lat)
+    return F.when(lo.isNotNull() & la.isNotNull() & ~F.isnan(lo) & ~F.isnan(la),
+                  F.struct(lo.cast("double").alias("lon"), la.cast("double").alias("lat")))

@@ -182,3 +182,8 @@ def centroids(layer: DataFrame, id_col: str = "feature_id", geometry: str = "geo
                    .groupBy(id_col)
                    .agg(F.max(haversine_m("cy", "cx", F.col("v")[1], F.col("v")[0])).alias("radius_m")))
     return agg.join(radius, id_col, "left")
+
+
+def filter_land_cover(layer: DataFrame, formation: str = "Bosques", column: str = "formacion") -> DataFrame:
+    """Land-cover features of one formation (forest by default)."""
+    return layer.filter(F.col(column) == formation)

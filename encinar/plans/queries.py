@@ -214,7 +214,7 @@ def _map_points(s: Store) -> DataFrame:
                      .withColumn("lat", to_number("decimalLatitude"))
     p = S.locate_points(p, s.boundaries, "lon", "lat", attrs=["name"],
                         out_id="_muni_id", out_attrs={"name": "MUNICIPIO"})
-    forest = s.land_cover.filter(F.col("formacion") == "Bosques")
+    forest = S.filter_land_cover(s.land_cover, "Bosques")
     p = S.locate_points(p, forest, "lon", "lat", out_id="forest_id")
     located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     return p.withColumn("in_forest", F.when(located, F.col("forest_id").isNotNull()))

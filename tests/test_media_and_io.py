@@ -107,3 +107,44 @@ def test_review_queue_written_in_two_parts(spark, small, scratch):
     assert q.count() == Q.elevation_review_queue(spark, small).count()
     assert r.filter("inRange = 0").count() == 0
     assert q.count() + r.filter("inRange is not null").count() == total
+
+
+def test_missing_folders(spark):
+    needed = spark.createDataFrame([("Q.a",), ("Q.b",), ("Q.a",)], "nombre_carpeta string")
+    listing = spark.createDataFrame([("r/Q.a/x.jpg",)], "path string")
+    assert [r[0] for r in M.missing_folders(needed, listing).collect()] == ["Q.b"]
+
+
+def test_geojson_layer_and_publish(spark, scratch):
+    from encinar.sources.layers import assign_srid, read_layer
+    path = os.path.join(scratch, "layer.geojsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"type":"Feature","properties":{"name":"A"},"geometry":{"type":"Polygon",'
+                 '"coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}}\n')
+        fh.write('{"type":"Feature","properties":{"name":"B"},"geometry":{"type":"MultiPolygon",'
+                 '"coordinates":[[[[0,0],[2,0],[2,2],[0,0]]],[[[5,5],[6,5],[6,6],[5,5]]]]}}\n')
+    layer = assign_srid(read_layer(spark, path, "geojsonl"), 900913)
+    rows = {r.properties["name"]: r for r in layer.collect()}
+    assert len(rows["A"].geometry) == 1 and len(rows["B"].geometry) == 2
+    assert rows["A"].srid == 3857
+    targets = [(os.path.join(scratch, "one"), "t"), (os.path.join(scratch, "two"), "t")]
+    paths = T.publish_table(layer.select(F.col("properties")["name"].alias("name")), targets)
+    assert [spark.read.parquet(p).count() for p in paths] == [2, 2]
+
+
+def test_read_sites_stacks_by_name(spark, scratch):
+    paths = {}
+    for code, body in (("norte", "a,b\n1,x\n"), ("sur", "b,a\ny,2\n")):
+        p = os.path.join(scratch, f"{code}.csv")
+        with open(p, "w", encoding="utf-8") as fh:
+            fh.write(body)
+        paths[code] = p
+    got = sorted(tuple(r) for r in T.read_sites(spark, paths).select("site", "a", "b").collect())
+    assert got == [("norte", "1", "x"), ("sur", "2", "y")]
+
+
+def test_make_point(spark):
+    from encinar.functions.geo import make_point
+    df = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (float("nan"), 1.0)], "lon double, lat double")
+    got = [r[0] for r in df.select(make_point("lon", "lat")).collect()]
+    assert got[0].lon == 1.0 and got[0].lat == 2.0 and got[1] is None and got[2] is None
