@@ -2,11 +2,18 @@
 
 Queries are searched level by level over square lat/lon cells: at each level
 a query point meets the targets of the 3x3 block of cells around it, inside
-one grouped pandas task per cell (targets are copied into the nine blocks
-they belong to, queries are not copied). A point is resolved once its best
-distance is shorter than the distance to the edge of the searched block,
-which no unseen target can beat; the others move to the next level, whose
-cells are four times as large. Ties go to the lowest target id.
+grouped pandas tasks (targets are copied into the nine blocks they belong
+to). A point is resolved once its best distance is shorter than the distance
+to the edge of the searched block, which no unseen target can beat; the
+others move to the next level, whose cells are four times as large. Ties go
+to the lowest target id.
+
+A cell holding more queries or targets than one group should take is split
+on both sides: its queries are hashed into ``qb`` buckets and its targets
+into ``tb`` buckets, every (query bucket, target bucket) pair is one group,
+and the ``tb`` partial answers of a query are merged by a minimum over
+``(distance, id)``. No group holds more than about ``max_queries`` queries
+and ``max_targets`` targets, however dense a cell is.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField,
                                StructType)
 
 from encinar.functions.geo import EARTH_RADIUS
+from encinar.operators.joins import bounded_broadcast
 from encinar.session import checkpoint_root
 
 # The task functions below run in Python workers; ship them by value so
@@ -31,14 +39,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESULT = StructType([
     StructField("_qid", LongType()),
+    StructField("_tb", LongType()),
     StructField("ID", LongType()),
     StructField("distance_m", DoubleType()),
-    StructField("_resolved", BooleanType()),
+    StructField("_safe_m", DoubleType()),
+    StructField("_covers", BooleanType()),
 ])
 
 # Query rows times target rows compared at once inside a task.
 _CHUNK = 2_000_000
 
+# Largest number of queries and of targets placed in one group.
+MAX_GROUP_QUERIES = 20_000
+MAX_GROUP_TARGETS = 20_000
+
 
 def _haversine_np(lat1, lon1, lat2, lon2):
     p1, p2 = np.radians(lat1), np.radians(lat2)
@@ -82,23 +96,39 @@ def _search(side: float):
         safe_lat = EARTH_RADIUS * np.radians(np.maximum(gap_lat, 0))
         safe_lon = 2 * EARTH_RADIUS * np.arcsin(
             np.minimum(1.0, math.cos(math.radians(phimax)) * np.sin(np.radians(np.maximum(gap_lon, 0)) / 2)))
-        covers_globe = (lat_lo <= -90.0 and lat_hi >= 90.0 and lon_lo <= -180.0 and lon_hi >= 180.0)
-        safe = np.minimum(safe_lat, safe_lon)
-        resolved = has & (covers_globe | (best_d < safe))
-        if covers_globe:
-            resolved = np.ones(n, dtype=bool)
+        covers_globe = bool(lat_lo <= -90.0 and lat_hi >= 90.0 and lon_lo <= -180.0 and lon_hi >= 180.0)
         return pd.DataFrame({
             "_qid": qid,
+            "_tb": queries["_tb"].to_numpy(np.int64),
             "ID": np.where(has, best_id, None),
             "distance_m": np.where(has, best_d, np.nan),
-            "_resolved": resolved,
+            "_safe_m": np.minimum(safe_lat, safe_lon),
+            "_covers": np.full(n, covers_globe),
         }).astype({"ID": "Int64"})
     return run
 
 
+def _bucket_counts(cells: DataFrame, spread: DataFrame, max_queries: int,
+                   max_targets: int) -> DataFrame:
+    """``ci, cj, qb, tb`` for the cells too large for one group; others are left out.
+
+    Both counts are partial aggregates, and the table has at most one row
+    per ``max_queries`` queries or ``max_targets`` target copies.
+    """
+    qn = cells.groupBy("ci", "cj").agg(F.count(F.lit(1)).alias("_nq"))
+    tn = spread.groupBy("ci", "cj").agg(F.count(F.lit(1)).alias("_nt"))
+    sizes = qn.join(tn, ["ci", "cj"], "left").fillna(0, ["_nt"])
+    heavy = sizes.filter((F.col("_nq") > max_queries) | (F.col("_nt") > max_targets))
+    return heavy.select(
+        "ci", "cj",
+        F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(max_queries))).cast("long").alias("qb"),
+        F.greatest(F.lit(1), F.ceil(F.col("_nt") / F.lit(max_targets))).cast("long").alias("tb"))
+
+
 def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFrame,
                    t_id: str, t_lat: str, t_lon: str, start_side: float = 0.01,
-                   growth: int = 4) -> DataFrame:
+                   growth: int = 4, max_queries: int = MAX_GROUP_QUERIES,
+                   max_targets: int = MAX_GROUP_TARGETS) -> DataFrame:
     """Each query row with the ``ID`` and ``distance_m`` of its nearest target.
 
     Query rows keep their columns and their count (repeats included); a row
@@ -115,6 +145,7 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
     side = start_side
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    one = F.lit(1).cast("long")
     while True:
         cells = (pending.withColumn("ci", F.floor((F.col("qlat") + 90.0) / side).cast("long"))
                         .withColumn("cj", F.floor((F.col("qlon") + 180.0) / side).cast("long")))
@@ -122,9 +153,31 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
                    .withColumn("ci", F.floor((F.col("tlat") + 90.0) / side).cast("long") + F.col("_o.a"))
                    .withColumn("cj", F.floor((F.col("tlon") + 180.0) / side).cast("long") + F.col("_o.b"))
                    .drop("_o"))
-        res = (cells.groupBy("ci", "cj")
-                    .cogroup(spread.groupBy("ci", "cj"))
-                    .applyInPandas(_search(side), _RESULT)).checkpoint(eager=True)
+        heavy = bounded_broadcast(_bucket_counts(cells, spread, max_queries, max_targets))
+        qcells = cells.join(heavy, ["ci", "cj"], "left")
+        qb, tb = F.coalesce("qb", one), F.coalesce("tb", one)
+        qcells = (qcells.withColumn("_tb", tb)
+                        .withColumn("qs", F.pmod(F.xxhash64("_qid"), qb))
+                        .withColumn("ts", F.explode(F.sequence(F.lit(0).cast("long"), tb - 1)))
+                        .drop("qb", "tb"))
+        tcells = spread.join(heavy, ["ci", "cj"], "left")
+        tcells = (tcells.withColumn("ts", F.pmod(F.xxhash64("tid"), tb))
+                        .withColumn("qs", F.explode(F.sequence(F.lit(0).cast("long"), qb - 1)))
+                        .drop("qb", "tb"))
+        part = (qcells.groupBy("ci", "cj", "qs", "ts")
+                      .cogroup(tcells.groupBy("ci", "cj", "qs", "ts"))
+                      .applyInPandas(_search(side), _RESULT))
+        # A query split over several target buckets keeps its best partial answer.
+        single = part.filter(F.col("_tb") == 1).drop("_tb")
+        best = F.min(F.when(F.col("distance_m").isNotNull(), F.struct("distance_m", "ID")))
+        merged = (part.filter(F.col("_tb") > 1).groupBy("_qid")
+                      .agg(best.alias("_b"), F.min("_safe_m").alias("_safe_m"),
+                           F.max("_covers").alias("_covers"))
+                      .select("_qid", F.col("_b.ID").alias("ID"), F.col("_b.distance_m").alias("distance_m"),
+                              "_safe_m", "_covers"))
+        res = single.unionByName(merged)
+        resolved = F.col("_covers") | (F.col("distance_m").isNotNull() & (F.col("distance_m") < F.col("_safe_m")))
+        res = res.select("_qid", "ID", "distance_m", resolved.alias("_resolved")).checkpoint(eager=True)
         done = res.filter("_resolved").select("_qid", "ID", "distance_m")
         found = done if found is None else found.unionByName(done)
         left = res.filter(~F.col("_resolved")).select("_qid")

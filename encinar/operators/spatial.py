@@ -73,21 +73,35 @@ def _odd_lowest(keys: Column) -> Column:
                                 lambda k: F.size(F.filter(keys, lambda g: g["fid"] == k["fid"])) % 2 == 1))
 
 
-def locate_points(points: DataFrame, layer: DataFrame, lon: str, lat: str,
+def polygon_index(layer: DataFrame, id_col: str = "feature_id", attrs: list[str] | None = None,
+                  band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+    """The band table of a layer (``_band, _edges``), materialised once and size-checked.
+
+    Several point tables located against the same layer can share it, so the
+    layer is indexed once per job.
+    """
+    attrs = attrs or []
+    bands = edge_bands(polygon_edges(layer, id_col, attrs=attrs), band_height, attrs)
+    return bounded_broadcast(bands.withColumnRenamed("band", "_band")
+                                  .withColumnRenamed("edges", "_edges"))
+
+
+def locate_points(points: DataFrame, layer: DataFrame | None, lon: str, lat: str,
                   id_col: str = "feature_id", attrs: list[str] | None = None,
                   out_id: str = "feature_id", out_attrs: dict[str, str] | None = None,
-                  band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                  band_height: float = DEFAULT_BAND_HEIGHT,
+                  index: DataFrame | None = None) -> DataFrame:
     """Add the id (and attributes) of the layer feature containing each lon/lat point.
 
     Points are projected to Spherical Mercator. Where features overlap the
     lowest id wins. A NULL coordinate, or a point inside no feature, gives
-    NULL. The row count never changes.
+    NULL. The row count never changes. ``index`` is a ``polygon_index`` of
+    the layer built with the same ``attrs`` and ``band_height``; without it
+    the layer is indexed here.
     """
     attrs = attrs or []
     out_attrs = out_attrs or {a: a for a in attrs}
-    bands = edge_bands(polygon_edges(layer, id_col, attrs=attrs), band_height, attrs)
-    bands = bounded_broadcast(bands.withColumnRenamed("band", "_band")
-                                   .withColumnRenamed("edges", "_edges"))
+    bands = index if index is not None else polygon_index(layer, id_col, attrs, band_height)
     located = _col(lon).isNotNull() & _col(lat).isNotNull()
     pts = (points.withColumn("_px", F.when(located, mercator_x(lon)))
                  .withColumn("_py", F.when(located, mercator_y(lat)))

@@ -27,7 +27,7 @@ from encinar.functions.text import (clean_text, date_to_text, number_to_text, pa
                                     respell, scrub_partial_dates, text_columns, to_number,
                                     word_run)
 from encinar.operators.quality import elevation_flag, filter_specimens, with_group_stats
-from encinar.operators.spatial import locate_points, with_grid_value
+from encinar.operators.spatial import locate_points, polygon_index, with_grid_value
 from encinar.operators.taxonomy import TAX, accepted_taxa, join_taxonomy, with_limits
 from encinar.operators.versions import latest_versions
 from encinar.profile import OAK_PROFILE, TaxonProfile
@@ -90,13 +90,27 @@ AUDIT_COLUMNS = ["gbifID", "ID_SP", "specificEpithet", "elevation", "min_elev",
                  "mean_elev", "tol", "inRange"]
 
 
-def specimen_records(audit: DataFrame, boundaries: DataFrame, citations: DataFrame,
-                     profile: TaxonProfile = OAK_PROFILE) -> DataFrame:
-    """Herbarium branch in the occurrence layout; municipality from the border layer."""
+def municipality_index(boundaries: DataFrame) -> DataFrame:
+    """Band index of the municipal border layer, carrying the municipality name."""
+    return polygon_index(boundaries, attrs=["name"])
+
+
+def _with_municipality(df: DataFrame, boundaries: DataFrame | None, lon: str, lat: str,
+                       index: DataFrame | None) -> DataFrame:
+    return locate_points(df, boundaries, lon, lat, attrs=["name"], out_id="_muni_id",
+                         out_attrs={"name": "MUNICIPIO"}, index=index)
+
+
+def specimen_records(audit: DataFrame, boundaries: DataFrame | None, citations: DataFrame,
+                     profile: TaxonProfile = OAK_PROFILE,
+                     index: DataFrame | None = None) -> DataFrame:
+    """Herbarium branch in the occurrence layout; municipality from the border layer.
+
+    ``index`` may carry a ``municipality_index`` shared with other branches.
+    """
     df = (audit.withColumn("LONGITUD", to_number("decimalLongitude"))
                .withColumn("LATITUD", to_number("decimalLatitude")))
-    df = locate_points(df, boundaries, "LONGITUD", "LATITUD", attrs=["name"],
-                       out_id="_muni_id", out_attrs={"name": "MUNICIPIO"})
+    df = _with_municipality(df, boundaries, "LONGITUD", "LATITUD", index)
     df = _with_citation(df, citations)
     return df.withColumns({
         **_taxon_columns(profile),
@@ -146,24 +160,28 @@ def name_parts(df: DataFrame, name: str = "scientific_name",
 
 
 def citizen_records(observations: DataFrame, taxa: DataFrame, grid: DataFrame,
-                    boundaries: DataFrame, profile: TaxonProfile = OAK_PROFILE,
-                    grid_spec: GridSpec = DEFAULT_GRID, latest: bool = True) -> DataFrame:
+                    boundaries: DataFrame | None, profile: TaxonProfile = OAK_PROFILE,
+                    grid_spec: GridSpec = DEFAULT_GRID, latest: bool = True,
+                    index: DataFrame | None = None, municipality: bool = True) -> DataFrame:
     """Citizen branch over the current version of each observation.
 
     Names without an epithet are dropped; the tolerance groups rows by the
-    parsed epithet, skipping unknown elevations.
+    parsed epithet, skipping unknown elevations. The municipality is looked
+    up after the statistics, which do not need it, so the job that computes
+    them skips the point-in-polygon test. With ``municipality`` off the
+    lookup is left out and ``MUNICIPIO`` is not added.
     """
     obs = latest_versions(observations) if latest else observations
     obs = text_columns(obs)
     obs = name_parts(obs, "scientific_name", profile).filter(F.col("epithet").isNotNull())
     obs = with_grid_value(obs, grid, "longitude", "latitude", grid_spec.origin_lon,
                           grid_spec.origin_lat, grid_spec.step)
-    obs = locate_points(obs, boundaries, "longitude", "latitude", attrs=["name"],
-                        out_id="_muni_id", out_attrs={"name": "MUNICIPIO"})
     j = join_taxonomy(obs, accepted_taxa(taxa), [("genero", "genero"), ("epithet", "specificEpithet")])
     j = with_limits(j).withColumn("ID_SP", F.col(TAX + "ID_SP"))
     j = with_group_stats(j, ["epithet"], "elevation", skip_null=True)
     j = j.withColumn("inRange", elevation_flag("elevation", "min_elev", "max_elev", "tol"))
+    if municipality:
+        j = _with_municipality(j, boundaries, "longitude", "latitude", index)
     fecha = date_to_text("observed_on")
     citation = paste(F.lit(profile.citation_prefix), fecha, F.lit(profile.citation_middle),
                      F.col("url"), F.lit(profile.citation_suffix))

@@ -43,6 +43,12 @@ class Store:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def municipality_index(self) -> DataFrame:
+        """The border layer's band index, built once for all branches of a query."""
+        if "_muni_index" not in self._tables:
+            self._tables["_muni_index"] = B.municipality_index(self.boundaries)
+        return self._tables["_muni_index"]
+
 
 def _audit(s: Store) -> DataFrame:
     return B.specimen_elevation_audit(s.specimens, s.taxa)
@@ -76,12 +82,14 @@ def _literature(s: Store) -> DataFrame:
     return B.literature_records(s.literature, s.taxa, s.elevation_cells, s.citations)
 
 
-def _citizen(s: Store) -> DataFrame:
-    return B.citizen_records(s.observations, s.taxa, s.elevation_cells, s.boundaries)
+def _citizen(s: Store, municipality: bool = True) -> DataFrame:
+    index = s.municipality_index() if municipality else None
+    return B.citizen_records(s.observations, s.taxa, s.elevation_cells, s.boundaries,
+                             index=index, municipality=municipality)
 
 
 def _unified(s: Store) -> DataFrame:
-    spec = B.specimen_records(_audit(s), s.boundaries, s.citations)
+    spec = B.specimen_records(_audit(s), s.boundaries, s.citations, index=s.municipality_index())
     return B.unified_occurrences([spec, _literature(s), _citizen(s)])
 
 
@@ -99,7 +107,7 @@ def _branch_rows(s: Store) -> DataFrame:
             "tol", "inRange"]
     spec = _audit(s).withColumn("branch", F.lit("specimens"))
     lit = _literature(s).withColumn("record_id", F.col("record_id"))
-    cit = _citizen(s)
+    cit = _citizen(s, municipality=False)
     return spec.select(*cols).unionByName(lit.select(*cols)).unionByName(cit.select(*cols))
 
 
@@ -371,7 +379,7 @@ def point_elevations(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_elevation_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate elevation quartiles of citizen records per parsed species."""
-    c = _citizen(Store(spark, root)).filter(F.col("elevation").isNotNull() & F.col("ESPECIE").isNotNull())
+    c = _citizen(Store(spark, root), municipality=False).filter(F.col("elevation").isNotNull() & F.col("ESPECIE").isNotNull())
     q = F.percentile_approx("elevation", [0.25, 0.5, 0.75], 10000)
     out = c.groupBy("ESPECIE").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("ESPECIE", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"),

@@ -77,6 +77,28 @@ def test_nearest_matches_brute_force(spark):
         assert abs(got[k][1] - best[0]) < 1e-6
 
 
+def test_nearest_splits_dense_cells(spark):
+    """Cells above the group limits are split on both sides; answers stay exact."""
+    rnd = random.Random(11)
+    # Many targets and queries inside one 0.01-degree cell, plus a sparse spread.
+    targets = [(10 + i, 20.003 + rnd.uniform(0, 0.004), -101.003 + rnd.uniform(0, 0.004)) for i in range(60)]
+    targets += [(200 + i, 20 + rnd.uniform(-0.3, 0.3), -101 + rnd.uniform(-0.3, 0.3)) for i in range(15)]
+    targets.append((999, targets[5][1], targets[5][2]))  # a tie across buckets: lower id must win
+    queries = [(i, 20.003 + rnd.uniform(0, 0.004), -101.003 + rnd.uniform(0, 0.004)) for i in range(70)]
+    queries += [(100 + i, 20 + rnd.uniform(-0.6, 0.6), -101 + rnd.uniform(-0.6, 0.6)) for i in range(20)]
+    queries.append((300, targets[5][1], targets[5][2]))
+    queries.append((301, targets[5][1], targets[5][2]))  # the same position twice
+    q = spark.createDataFrame(queries, "k long, lat double, lon double")
+    t = spark.createDataFrame(targets, "ID long, lat double, lon double")
+    out = nearest_points(q, "lat", "lon", t, "ID", "lat", "lon", max_queries=7, max_targets=5)
+    got = {r.k: (r.ID, r.distance_m) for r in out.collect()}
+    assert len(got) == len(queries)
+    for k, lat, lon in queries:
+        best = min((haversine_py(lat, lon, tl, tn), tid) for tid, tl, tn in targets)
+        assert got[k][0] == best[1], k
+        assert abs(got[k][1] - best[0]) < 1e-6
+
+
 def test_pointer_chains(spark):
     rows = [("1", "ACCEPTED", "a", "1"), ("2", "SYNONYM", "b", "1"), ("3", "SYNONYM", "c", "2"),
             ("4", "SYNONYM", "d", "5"), ("5", "SYNONYM", "e", "4"), ("6", "SYNONYM", "f", None),
