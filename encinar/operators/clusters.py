@@ -4,8 +4,13 @@ Points are binned into small lat/lon cells whose size guarantees that any
 two points in the same or in adjacent cells (including diagonals) lie within
 the linkage distance; a cell is therefore one node of the graph, and points
 at the same spot collapse before any pair is formed. Cells farther apart
-but within reach are linked when their point bounding boxes cannot rule a
-link out and a pair of their distinct positions is within the distance.
+but within reach are decided in two steps. Each cell is cut into
+``refine`` x ``refine`` sub-cells with the bounding box of their distinct
+positions. A pair of sub-cells whose farthest possible points are within the
+distance links the two cells outright; a pair whose boxes are out of reach
+is dropped. Only the remaining, ambiguous sub-cell pairs compare positions,
+and those comparisons are split into buckets of at most ``max_group``
+positions per side, so no join group grows with the density of a spot.
 Connected components of the cell graph give the clusters. Every join here
 has two sides that grow with the data, so each is a sort-merge join.
 """
@@ -14,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encinar.functions.geo import EARTH_RADIUS, haversine_m
@@ -22,13 +27,45 @@ from encinar.operators.graphs import connected_components
 
 _METRES_PER_DEGREE = math.pi * EARTH_RADIUS / 180.0
 
+# Largest number of distinct positions per side in one point comparison group.
+MAX_GROUP_POSITIONS = 5_000
+
 
 def _cell_key(i, j):
     return (i.cast("long") * F.lit(1 << 32)) + (j.cast("long") + F.lit(1 << 31))
 
 
+def _box_gap_m(a: str, b: str) -> Column:
+    """Lower bound of the distance between two lat/lon boxes ``{a,b}lat0..lat1, lon0..lon1``."""
+    gap_lat = F.greatest(F.lit(0.0), F.col(b + "lat0") - F.col(a + "lat1"), F.col(a + "lat0") - F.col(b + "lat1"))
+    gap_lon = F.greatest(F.lit(0.0), F.col(b + "lon0") - F.col(a + "lon1"), F.col(a + "lon0") - F.col(b + "lon1"))
+    phimax = F.greatest(F.abs(a + "lat0"), F.abs(a + "lat1"), F.abs(b + "lat0"), F.abs(b + "lat1"))
+    # Latitude gap, and the longitude gap shrunk by the cosine of the farthest latitude.
+    return F.greatest(F.lit(EARTH_RADIUS) * F.radians(gap_lat),
+                      F.lit(2 * EARTH_RADIUS) * F.asin(F.cos(F.radians(phimax)) * F.sin(F.radians(gap_lon) / 2)))
+
+
+def _box_reach_m(a: str, b: str) -> Column:
+    """Upper bound of the distance between any point of box ``a`` and any point of box ``b``.
+
+    Centre to centre, plus for each box the meridian-then-parallel path from
+    its centre to a corner, which is never shorter than the great circle.
+    """
+    def centre(p):
+        return (F.col(p + "lat0") + F.col(p + "lat1")) / 2, (F.col(p + "lon0") + F.col(p + "lon1")) / 2
+
+    def radius(p):
+        return F.lit(EARTH_RADIUS) * F.radians(
+            (F.col(p + "lat1") - F.col(p + "lat0")) / 2 + (F.col(p + "lon1") - F.col(p + "lon0")) / 2)
+
+    alat, alon = centre(a)
+    blat, blon = centre(b)
+    return haversine_m(alat, alon, blat, blon) + radius(a) + radius(b)
+
+
 def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
-                      distance_m: float) -> DataFrame:
+                      distance_m: float, refine: int = 4,
+                      max_group: int = MAX_GROUP_POSITIONS) -> DataFrame:
     """``id, cluster_id, cluster_size`` for points linked when within ``distance_m`` (haversine).
 
     ``cluster_id`` is the smallest id of the cluster. ``id`` must be unique.
@@ -36,11 +73,16 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     # Adjacent cells span at most two cell sides per axis; keep their diagonal
     # under the distance with a margin for the sphere.
     side = 0.9 * distance_m / (2.0 * math.sqrt(2.0)) / _METRES_PER_DEGREE
+    sub_side = side / refine
     reach_lat = math.degrees(distance_m / EARTH_RADIUS)
     pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pts = (pts.withColumn("ci", F.floor((F.col("lat") + 90.0) / side).cast("long"))
-              .withColumn("cj", F.floor((F.col("lon") + 180.0) / side).cast("long"))
-              .withColumn("cell", _cell_key(F.col("ci"), F.col("cj"))))
+    # Sub-cells first; a cell is a block of refine x refine sub-cells.
+    pts = (pts.withColumn("si", F.floor((F.col("lat") + 90.0) / sub_side).cast("long"))
+              .withColumn("sj", F.floor((F.col("lon") + 180.0) / sub_side).cast("long"))
+              .withColumn("ci", F.floor(F.col("si") / refine).cast("long"))
+              .withColumn("cj", F.floor(F.col("sj") / refine).cast("long"))
+              .withColumn("cell", _cell_key(F.col("ci"), F.col("cj")))
+              .withColumn("sub", _cell_key(F.col("si"), F.col("sj"))))
     cells = pts.groupBy("cell", "ci", "cj").agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"))
@@ -61,22 +103,44 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
                          F.col("lon1").alias("nlon1"))
     pairs = offs.join(other.hint("merge"), "ncell")
     near = (F.col("di") <= 1) & (F.abs(F.col("dj")) <= 1)
-    # Lower bound of any distance between the two boxes: latitude gap, and
-    # the longitude gap shrunk by the cosine of the farthest latitude.
-    gap_lat = F.greatest(F.lit(0.0), F.col("nlat0") - F.col("lat1"), F.col("lat0") - F.col("nlat1"))
-    gap_lon = F.greatest(F.lit(0.0), F.col("nlon0") - F.col("lon1"), F.col("lon0") - F.col("nlon1"))
-    phimax = F.greatest(F.abs("lat0"), F.abs("lat1"), F.abs("nlat0"), F.abs("nlat1"))
-    low = F.greatest(F.lit(EARTH_RADIUS) * F.radians(gap_lat),
-                     F.lit(2 * EARTH_RADIUS) * F.asin(F.cos(F.radians(phimax)) * F.sin(F.radians(gap_lon) / 2)))
     sure = pairs.filter(near).select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-    maybe = pairs.filter(~near & (low <= F.lit(distance_m))).select("cell", "ncell")
-    spots = pts.select("cell", "lat", "lon").distinct()
-    a = spots.select(F.col("cell"), F.col("lat").alias("alat"), F.col("lon").alias("alon"))
-    b = spots.select(F.col("cell").alias("ncell"), F.col("lat").alias("blat"), F.col("lon").alias("blon"))
-    checked = (maybe.join(a.hint("merge"), "cell").join(b.hint("merge"), "ncell")
-                    .filter(haversine_m("alat", "alon", "blat", "blon") <= F.lit(distance_m))
-                    .select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct())
-    labels = connected_components(sure.unionByName(checked))
+    maybe = pairs.filter(~near & (_box_gap_m("", "n") <= F.lit(distance_m))).select("cell", "ncell")
+
+    # Sub-cell boxes of distinct positions decide most farther pairs without points.
+    spots = pts.select("cell", "sub", "lat", "lon").distinct()
+    subs = spots.groupBy("cell", "sub").agg(
+        F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
+        F.min("lon").alias("lon0"), F.max("lon").alias("lon1"), F.count(F.lit(1)).alias("n"))
+    sa = subs.select("cell", F.col("sub").alias("asub"), *[F.col(c).alias("a" + c) for c in
+                     ("lat0", "lat1", "lon0", "lon1", "n")])
+    sb = subs.select(F.col("cell").alias("ncell"), F.col("sub").alias("bsub"),
+                     *[F.col(c).alias("b" + c) for c in ("lat0", "lat1", "lon0", "lon1", "n")])
+    sp = maybe.join(sa.hint("merge"), "cell").join(sb.hint("merge"), "ncell")
+    # A small margin keeps rounding from calling a pair linked that the point test would not.
+    linked = sp.filter(_box_reach_m("a", "b") <= F.lit(distance_m - 1e-3))
+    by_box = linked.select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct()
+    amb = sp.filter((_box_reach_m("a", "b") > F.lit(distance_m - 1e-3)) &
+                    (_box_gap_m("a", "b") <= F.lit(distance_m)))
+    done = by_box.select(F.col("src").alias("cell"), F.col("dst").alias("ncell"))
+    amb = amb.join(done.hint("merge"), ["cell", "ncell"], "left_anti")
+    amb = amb.select("cell", "asub", "ncell", "bsub",
+                     F.ceil(F.col("an") / F.lit(max_group)).cast("long").alias("nba"),
+                     F.ceil(F.col("bn") / F.lit(max_group)).cast("long").alias("nbb"))
+    zero = F.lit(0).cast("long")
+    a = (spots.select("cell", F.col("sub").alias("asub"), F.col("lat").alias("alat"), F.col("lon").alias("alon"))
+              .join(amb.hint("merge"), ["cell", "asub"])
+              .withColumn("ba", F.pmod(F.xxhash64("alat", "alon"), F.col("nba")))
+              .withColumn("bb", F.explode(F.sequence(zero, F.col("nbb") - 1))))
+    b = (spots.select(F.col("cell").alias("ncell"), F.col("sub").alias("bsub"),
+                      F.col("lat").alias("blat"), F.col("lon").alias("blon"))
+              .join(amb.hint("merge"), ["ncell", "bsub"])
+              .withColumn("bb", F.pmod(F.xxhash64("blat", "blon"), F.col("nbb")))
+              .withColumn("ba", F.explode(F.sequence(zero, F.col("nba") - 1))))
+    keys = ["cell", "asub", "ncell", "bsub", "ba", "bb"]
+    checked = (a.select(*keys, "alat", "alon").join(b.select(*keys, "blat", "blon").hint("merge"), keys)
+                .filter(haversine_m("alat", "alon", "blat", "blon") <= F.lit(distance_m))
+                .select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct())
+    labels = connected_components(sure.unionByName(by_box).unionByName(checked))
     cell_label = (cells.select("cell").join(labels.hint("merge"), cells["cell"] == labels["node"], "left")
                        .select("cell", F.coalesce("component", "cell").alias("component")))
     tagged = pts.join(cell_label.hint("merge"), "cell")

@@ -51,6 +51,25 @@ def test_clusters_match_brute_force(spark):
     assert got == _brute_clusters(pts, 250.0)
 
 
+def test_clusters_with_dense_spots_and_small_groups(spark):
+    """Dense spots force bucketed point checks; the clusters must not change."""
+    rnd = random.Random(8)
+    pts = []
+    # Made-up observations: two dense spots about 240-260 m apart, and a loose scatter.
+    for i in range(120):
+        pts.append((i, 21.0 + rnd.uniform(0, 0.0004), -101.0 + rnd.uniform(0, 0.0004)))
+    for i in range(120, 240):
+        pts.append((i, 21.0 + rnd.uniform(0, 0.0004), -100.9971 + rnd.uniform(0, 0.0004)))
+    for i in range(240, 300):
+        pts.append((i, 21.0 + rnd.uniform(-0.01, 0.01), -101.0 + rnd.uniform(-0.01, 0.01)))
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    expected = _brute_clusters(pts, 250.0)
+    for refine, group in ((4, 7), (1, 3), (8, 50)):
+        out = distance_clusters(df, "id", "lat", "lon", 250.0, refine=refine, max_group=group)
+        got = {r.id: (r.cluster_id, r.cluster_size) for r in out.collect()}
+        assert got == expected, (refine, group)
+
+
 def test_connected_components_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 300)] + [(1000, 1001)], "src long, dst long")
     labels = {r.node: r.component for r in connected_components(edges).collect()}
