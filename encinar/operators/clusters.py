@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from encinar.functions.geo import EARTH_RADIUS, haversine_m
 from encinar.operators.graphs import connected_components
+from encinar.session import checkpoint_root
 
 _METRES_PER_DEGREE = math.pi * EARTH_RADIUS / 180.0
 
@@ -83,6 +84,11 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
               .withColumn("cj", F.floor(F.col("sj") / refine).cast("long"))
               .withColumn("cell", _cell_key(F.col("ci"), F.col("cj")))
               .withColumn("sub", _cell_key(F.col("si"), F.col("sj"))))
+    # The binned points feed the cells, the positions and the final labels;
+    # writing them once to the checkpoint folder keeps the upstream from
+    # being recomputed for each and cuts the lineage.
+    checkpoint_root(points.sparkSession)
+    pts = pts.checkpoint(eager=True)
     cells = pts.groupBy("cell", "ci", "cj").agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"))
@@ -103,8 +109,13 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
                          F.col("lon1").alias("nlon1"))
     pairs = offs.join(other.hint("merge"), "ncell")
     near = (F.col("di") <= 1) & (F.abs(F.col("dj")) <= 1)
-    sure = pairs.filter(near).select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-    maybe = pairs.filter(~near & (_box_gap_m("", "n") <= F.lit(distance_m))).select("cell", "ncell")
+    # Cell pairs that can link, kept once: adjacent ones, and farther ones
+    # whose boxes are within reach.
+    pairs = (pairs.filter(near | (_box_gap_m("", "n") <= F.lit(distance_m)))
+                  .select("cell", "ncell", near.alias("near"))
+                  .checkpoint(eager=True))
+    sure = pairs.filter("near").select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
+    maybe = pairs.filter(~F.col("near")).select("cell", "ncell")
 
     # Sub-cell boxes of distinct positions decide most farther pairs without points.
     spots = pts.select("cell", "sub", "lat", "lon").distinct()
@@ -125,7 +136,7 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     amb = amb.join(done.hint("merge"), ["cell", "ncell"], "left_anti")
     amb = amb.select("cell", "asub", "ncell", "bsub",
                      F.ceil(F.col("an") / F.lit(max_group)).cast("long").alias("nba"),
-                     F.ceil(F.col("bn") / F.lit(max_group)).cast("long").alias("nbb"))
+                     F.ceil(F.col("bn") / F.lit(max_group)).cast("long").alias("nbb")).checkpoint(eager=True)
     zero = F.lit(0).cast("long")
     a = (spots.select("cell", F.col("sub").alias("asub"), F.col("lat").alias("alat"), F.col("lon").alias("alon"))
               .join(amb.hint("merge"), ["cell", "asub"])

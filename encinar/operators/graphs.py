@@ -102,13 +102,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         return out.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")) \
                   .filter("u != v").distinct()
 
-    size = e.count()
+    def unchanged(old, new):
+        # Both edge sets are duplicate-free: they are equal when no edge is
+        # counted once in one set and not in the other.
+        tagged = old.withColumn("_s", F.lit(-1)).unionByName(new.withColumn("_s", F.lit(1)))
+        return tagged.groupBy("u", "v").agg(F.sum("_s").alias("_s")).filter("_s != 0").isEmpty()
+
     for _ in range(max_rounds):
         nxt = small_star(large_star(e)).checkpoint(eager=True)
-        # Both edge sets are duplicate-free, so equal sizes plus inclusion mean equality.
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.exceptAll(e).isEmpty()
-        e, size = nxt, nxt_size
+        same = unchanged(e, nxt)
+        e = nxt
         if same:
             break
     d = both_ways(e)
