@@ -1,11 +1,12 @@
 """Streaming upkeep of current citizen observations and of species counts.
 
 The observation export is read as a file stream (any order, any batching).
-Every micro-batch is merged by id into a versioned table that keeps, per id,
-the version with the greatest ``updated_at`` seen so far; Structured
-Streaming's checkpoint records which input files each batch consumed, so a
-stopped job restarts where it left off. Replayed batches are recognised by
-their batch id and change nothing.
+Every micro-batch is merged by id into a table that keeps, per id, the
+version with the greatest ``updated_at`` seen so far. The table is split
+into id-range slices, and a batch reads and rewrites only the slices holding
+its ids. Structured Streaming's checkpoint records which input files each
+batch consumed, so a stopped job restarts where it left off. Replayed
+batches are recognised by their batch id and change nothing.
 """
 
 from __future__ import annotations
@@ -19,27 +20,36 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from encinar.functions.text import respell, word_run
 from encinar.operators.versions import latest_versions
 from encinar.profile import OAK_PROFILE, TaxonProfile
-from encinar.streaming.versioned import VersionedTable
+from encinar.streaming.versioned import SlicedTable, VersionedTable
 
 
-def _newest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return latest_versions(current.unionByName(batch))
+def _touched(table: SlicedTable, rows: DataFrame) -> list[int]:
+    """The slice numbers a batch falls in: at most one value per slice reaches the driver."""
+    return [r[0] for r in rows.select(table.slice_of().alias("_s")).distinct().collect()]
 
 
-def upsert_batch(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch into the current-observation table (idempotent per batch id)."""
+def upsert_batch(spark: SparkSession, table: SlicedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch into the current-observation table (idempotent per batch id).
+
+    Only the slices holding the batch's ids are read, merged and rewritten.
+    """
     last = table.committed()
     if last is not None and batch_id <= last:
         return
-    merged = _newest(table.read(spark, batch.schema), latest_versions(batch))
-    table.write(merged, batch_id)
-    table.commit(batch_id)
+    incoming = latest_versions(batch).persist()
+    try:
+        touched = _touched(table, incoming)
+        current = table.read(spark, batch.schema, slices=touched)
+        table.write(latest_versions(current.unionByName(incoming)), batch_id)
+        table.commit(batch_id, touched)
+    finally:
+        incoming.unpersist()
 
 
 def start_upsert(spark: SparkSession, source: DataFrame, target_root: str, checkpoint: str,
                  trigger: dict | None = None):
     """Start the merge of a streaming observation source into ``target_root``."""
-    table = VersionedTable(target_root)
+    table = SlicedTable(target_root)
     writer = (source.writeStream
               .foreachBatch(lambda df, bid: upsert_batch(spark, table, df, bid))
               .option("checkpointLocation", checkpoint))
@@ -48,7 +58,7 @@ def start_upsert(spark: SparkSession, source: DataFrame, target_root: str, check
 
 
 def read_current(spark: SparkSession, target_root: str, schema) -> DataFrame:
-    return VersionedTable(target_root).read(spark, schema)
+    return SlicedTable(target_root).read(spark, schema)
 
 
 GROUP_SCHEMA = StructType([
@@ -63,20 +73,31 @@ def _groups(df: DataFrame, profile: TaxonProfile) -> DataFrame:
               .withColumn("epithet", respell(word_run("scientific_name", 1), profile.respellings)))
 
 
-def count_batch(spark: SparkSession, state: VersionedTable, counts: VersionedTable,
+def count_batch(spark: SparkSession, state: SlicedTable, counts: VersionedTable,
                 batch: DataFrame, batch_id: int, profile: TaxonProfile = OAK_PROFILE) -> None:
     """Fold one batch into the per-id state and the per-(genus, epithet) counts.
 
     Each id whose newest version changes moves one unit from its old group
-    to its new one; groups that reach zero disappear.
+    to its new one; groups that reach zero disappear. The per-id state is
+    sliced by id, and only the slices of the batch's ids are read and
+    rewritten; the counts table holds one row per group and is rewritten whole.
     """
     last = counts.committed()
     if last is not None and batch_id <= last:
         return
     incoming = _groups(latest_versions(batch), profile).select("id", "updated_at", "genero", "epithet")
+    incoming = incoming.persist()
+    try:
+        _count_batch(spark, state, counts, incoming, batch_id, last)
+    finally:
+        incoming.unpersist()
+
+
+def _count_batch(spark, state, counts, incoming, batch_id, last) -> None:
     state_schema = incoming.schema
+    touched = _touched(state, incoming)
     # The counts marker commits both tables: state is read at the same version.
-    old = state.read(spark, state_schema, version=last)
+    old = state.read(spark, state_schema, version=last, slices=touched)
     o = old.select(F.col("id"), F.col("updated_at").alias("_ou"), F.col("genero").alias("_og"),
                    F.col("epithet").alias("_oe"))
     j = incoming.join(o, "id", "left")
@@ -92,6 +113,7 @@ def count_batch(spark: SparkSession, state: VersionedTable, counts: VersionedTab
                   .filter(F.col("n_observations") != 0))
     new_state = latest_versions(old.unionByName(incoming), "id", "updated_at")
     state.write(new_state, batch_id)
+    state.commit(batch_id, touched, base=last)
     counts.write(new_counts, batch_id)
     counts.commit(batch_id)
 
@@ -107,8 +129,8 @@ def start_counts(spark: SparkSession, source: DataFrame, root: str, checkpoint:
     return writer.start()
 
 
-def _count_tables(root: str) -> tuple[VersionedTable, VersionedTable]:
-    return VersionedTable(os.path.join(root, "state")), VersionedTable(os.path.join(root, "counts"))
+def _count_tables(root: str) -> tuple[SlicedTable, VersionedTable]:
+    return SlicedTable(os.path.join(root, "state")), VersionedTable(os.path.join(root, "counts"))
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
