@@ -83,7 +83,8 @@ def polygon_index(layer: DataFrame, id_col: str = "feature_id", attrs: list[str]
     attrs = attrs or []
     bands = edge_bands(polygon_edges(layer, id_col, attrs=attrs), band_height, attrs)
     return bounded_broadcast(bands.withColumnRenamed("band", "_band")
-                                  .withColumnRenamed("edges", "_edges"))
+                                  .withColumnRenamed("edges", "_edges"),
+                             weight=F.size("_edges"))
 
 
 def locate_points(points: DataFrame, layer: DataFrame | None, lon: str, lat: str,
