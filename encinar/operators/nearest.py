@@ -12,8 +12,13 @@ A cell holding more queries or targets than one group should take is split
 on both sides: its queries are hashed into ``qb`` buckets and its targets
 into ``tb`` buckets, every (query bucket, target bucket) pair is one group,
 and the ``tb`` partial answers of a query are merged by a minimum over
-``(distance, id)``. No group holds more than about ``max_queries`` queries
-and ``max_targets`` targets, however dense a cell is.
+``(distance, id)``. No cell or bucket pair holds more than about
+``max_queries`` queries and ``max_targets`` targets, however dense a cell is.
+
+Cells are not one pandas call each: they are hashed into a number of
+groups that grows with the rows, about ``rows_per_group`` rows per call,
+and each call loops over its cells. Cells holding only target copies cost
+nothing beyond their transfer.
 """
 
 from __future__ import annotations
@@ -52,6 +57,8 @@ _CHUNK = 2_000_000
 # Largest number of queries and of targets placed in one group.
 MAX_GROUP_QUERIES = 20_000
 MAX_GROUP_TARGETS = 20_000
+# Rows (queries and target copies) aimed at one pandas call, which holds many cells.
+ROWS_PER_CALL = 200_000
 
 
 def _haversine_np(lat1, lon1, lat2, lon2):
@@ -62,49 +69,64 @@ def _haversine_np(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(1.0, h)))
 
 
+def _search_cell(ci: int, cj: int, side: float, queries: pd.DataFrame,
+                 targets: pd.DataFrame | None) -> tuple:
+    """Best target of each query of one cell (or bucket pair), and its safe distance.
+
+    Returns arrays: query id, target bucket count, best id, found, distance,
+    safe distance, whether the block covers the globe.
+    """
+    q_lat = queries["qlat"].to_numpy(float)
+    q_lon = queries["qlon"].to_numpy(float)
+    n = len(queries)
+    best_d = np.full(n, np.inf)
+    best_id = np.full(n, -1, dtype=np.int64)
+    has = np.zeros(n, dtype=bool)
+    if targets is not None and not targets.empty:
+        order = np.argsort(targets["tid"].to_numpy(np.int64), kind="stable")
+        t_lat = targets["tlat"].to_numpy(float)[order]
+        t_lon = targets["tlon"].to_numpy(float)[order]
+        t_id = targets["tid"].to_numpy(np.int64)[order]
+        step = max(1, _CHUNK // max(1, len(t_id)))
+        for s in range(0, n, step):
+            d = _haversine_np(q_lat[s:s + step, None], q_lon[s:s + step, None],
+                              t_lat[None, :], t_lon[None, :])
+            k = np.argmin(d, axis=1)  # first minimum: lowest id among ties
+            best_d[s:s + step] = d[np.arange(len(k)), k]
+            best_id[s:s + step] = t_id[k]
+            has[s:s + step] = True
+    # Distance from each query to the edge of its 3x3 block of cells.
+    lat_lo, lat_hi = (ci - 1) * side - 90.0, (ci + 2) * side - 90.0
+    lon_lo, lon_hi = (cj - 1) * side - 180.0, (cj + 2) * side - 180.0
+    gap_lat = np.minimum(q_lat - lat_lo, lat_hi - q_lat)
+    gap_lon = np.minimum(q_lon - lon_lo, lon_hi - q_lon)
+    phimax = np.minimum(89.999999, np.maximum(np.abs(lat_lo), np.abs(lat_hi)))
+    safe_lat = EARTH_RADIUS * np.radians(np.maximum(gap_lat, 0))
+    safe_lon = 2 * EARTH_RADIUS * np.arcsin(
+        np.minimum(1.0, math.cos(math.radians(phimax)) * np.sin(np.radians(np.maximum(gap_lon, 0)) / 2)))
+    covers_globe = bool(lat_lo <= -90.0 and lat_hi >= 90.0 and lon_lo <= -180.0 and lon_hi >= 180.0)
+    return (queries["_qid"].to_numpy(np.int64), queries["_tb"].to_numpy(np.int64), best_id, has,
+            np.where(has, best_d, np.nan), np.minimum(safe_lat, safe_lon), np.full(n, covers_globe))
+
+
+_CELL = ["ci", "cj", "qs", "ts"]
+
+
 def _search(side: float):
-    def run(key, queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+    def run(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
         if queries.empty:
-            return pd.DataFrame(columns=[f.name for f in _RESULT.fields])
-        q_lat = queries["qlat"].to_numpy(float)
-        q_lon = queries["qlon"].to_numpy(float)
-        qid = queries["_qid"].to_numpy(np.int64)
-        n = len(queries)
-        best_d = np.full(n, np.inf)
-        best_id = np.full(n, -1, dtype=np.int64)
-        has = np.zeros(n, dtype=bool)
-        if not targets.empty:
-            order = np.argsort(targets["tid"].to_numpy(np.int64), kind="stable")
-            t_lat = targets["tlat"].to_numpy(float)[order]
-            t_lon = targets["tlon"].to_numpy(float)[order]
-            t_id = targets["tid"].to_numpy(np.int64)[order]
-            step = max(1, _CHUNK // max(1, len(t_id)))
-            for s in range(0, n, step):
-                d = _haversine_np(q_lat[s:s + step, None], q_lon[s:s + step, None],
-                                  t_lat[None, :], t_lon[None, :])
-                k = np.argmin(d, axis=1)  # first minimum: lowest id among ties
-                best_d[s:s + step] = d[np.arange(len(k)), k]
-                best_id[s:s + step] = t_id[k]
-                has[s:s + step] = True
-        # Distance from each query to the edge of its 3x3 block of cells.
-        ci, cj = key[0], key[1]
-        lat_lo, lat_hi = (ci - 1) * side - 90.0, (ci + 2) * side - 90.0
-        lon_lo, lon_hi = (cj - 1) * side - 180.0, (cj + 2) * side - 180.0
-        gap_lat = np.minimum(q_lat - lat_lo, lat_hi - q_lat)
-        gap_lon = np.minimum(q_lon - lon_lo, lon_hi - q_lon)
-        phimax = np.minimum(89.999999, np.maximum(np.abs(lat_lo), np.abs(lat_hi)))
-        safe_lat = EARTH_RADIUS * np.radians(np.maximum(gap_lat, 0))
-        safe_lon = 2 * EARTH_RADIUS * np.arcsin(
-            np.minimum(1.0, math.cos(math.radians(phimax)) * np.sin(np.radians(np.maximum(gap_lon, 0)) / 2)))
-        covers_globe = bool(lat_lo <= -90.0 and lat_hi >= 90.0 and lon_lo <= -180.0 and lon_hi >= 180.0)
+            return pd.DataFrame({"_qid": pd.Series(dtype="int64"), "_tb": pd.Series(dtype="int64"),
+                                 "ID": pd.Series(dtype="Int64"), "distance_m": pd.Series(dtype="float64"),
+                                 "_safe_m": pd.Series(dtype="float64"), "_covers": pd.Series(dtype="bool")})
+        by_cell = dict(iter(targets.groupby(_CELL, sort=False))) if not targets.empty else {}
+        parts = [_search_cell(int(k[0]), int(k[1]), side, g, by_cell.get(k))
+                 for k, g in queries.groupby(_CELL, sort=False)]
+        qid, tb, best_id, has, dist, safe, covers = (np.concatenate(a) for a in zip(*parts))
         return pd.DataFrame({
-            "_qid": qid,
-            "_tb": queries["_tb"].to_numpy(np.int64),
-            "ID": np.where(has, best_id, None),
-            "distance_m": np.where(has, best_d, np.nan),
-            "_safe_m": np.minimum(safe_lat, safe_lon),
-            "_covers": np.full(n, covers_globe),
-        }).astype({"ID": "Int64"})
+            "_qid": qid, "_tb": tb,
+            "ID": pd.Series(np.where(has, best_id, 0), dtype="Int64").where(has),
+            "distance_m": dist, "_safe_m": safe, "_covers": covers,
+        })
     return run
 
 
@@ -128,7 +150,8 @@ def _bucket_counts(cells: DataFrame, spread: DataFrame, max_queries: int,
 def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFrame,
                    t_id: str, t_lat: str, t_lon: str, start_side: float = 0.01,
                    growth: int = 4, max_queries: int = MAX_GROUP_QUERIES,
-                   max_targets: int = MAX_GROUP_TARGETS) -> DataFrame:
+                   max_targets: int = MAX_GROUP_TARGETS,
+                   rows_per_group: int = ROWS_PER_CALL) -> DataFrame:
     """Each query row with the ``ID`` and ``distance_m`` of its nearest target.
 
     Query rows keep their columns and their count (repeats included); a row
@@ -141,6 +164,9 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
     pending = q.filter(located).select("_qid", F.col(q_lat).alias("qlat"), F.col(q_lon).alias("qlon"))
     t = targets.filter(F.col(t_lat).isNotNull() & F.col(t_lon).isNotNull()).select(
         F.col(t_id).cast("long").alias("tid"), F.col(t_lat).alias("tlat"), F.col(t_lon).alias("tlon"))
+    n_pending = pending.count()
+    n_targets = t.count()
+    min_groups = max(1, spark.sparkContext.defaultParallelism) * 4
     found = None
     side = start_side
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
@@ -164,8 +190,12 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
         tcells = (tcells.withColumn("ts", F.pmod(F.xxhash64("tid"), tb))
                         .withColumn("qs", F.explode(F.sequence(F.lit(0).cast("long"), qb - 1)))
                         .drop("qb", "tb"))
-        part = (qcells.groupBy("ci", "cj", "qs", "ts")
-                      .cogroup(tcells.groupBy("ci", "cj", "qs", "ts"))
+        # Many cells share one pandas call; the number of calls grows with the
+        # rows so that a call holds about ``rows_per_group`` rows.
+        n_groups = max(min_groups, -(-(n_pending + 9 * n_targets) // rows_per_group))
+        group = F.pmod(F.xxhash64(*_CELL), F.lit(n_groups))
+        part = (qcells.withColumn("_g", group).groupBy("_g")
+                      .cogroup(tcells.withColumn("_g", group).groupBy("_g"))
                       .applyInPandas(_search(side), _RESULT))
         # A query split over several target buckets keeps its best partial answer.
         single = part.filter(F.col("_tb") == 1).drop("_tb")
@@ -181,7 +211,8 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
         done = res.filter("_resolved").select("_qid", "ID", "distance_m")
         found = done if found is None else found.unionByName(done)
         left = res.filter(~F.col("_resolved")).select("_qid")
-        if left.isEmpty() or side >= 360.0:
+        n_pending = left.count()
+        if n_pending == 0 or side >= 360.0:
             break
         pending = pending.join(left.hint("merge"), "_qid", "left_semi").checkpoint(eager=True)
         side = min(360.0, side * growth)

@@ -109,13 +109,15 @@ def test_nearest_splits_dense_cells(spark):
     queries.append((301, targets[5][1], targets[5][2]))  # the same position twice
     q = spark.createDataFrame(queries, "k long, lat double, lon double")
     t = spark.createDataFrame(targets, "ID long, lat double, lon double")
-    out = nearest_points(q, "lat", "lon", t, "ID", "lat", "lon", max_queries=7, max_targets=5)
-    got = {r.k: (r.ID, r.distance_m) for r in out.collect()}
-    assert len(got) == len(queries)
-    for k, lat, lon in queries:
-        best = min((haversine_py(lat, lon, tl, tn), tid) for tid, tl, tn in targets)
-        assert got[k][0] == best[1], k
-        assert abs(got[k][1] - best[0]) < 1e-6
+    for per_call in (200_000, 10):
+        out = nearest_points(q, "lat", "lon", t, "ID", "lat", "lon", max_queries=7, max_targets=5,
+                             rows_per_group=per_call)
+        got = {r.k: (r.ID, r.distance_m) for r in out.collect()}
+        assert len(got) == len(queries)
+        for k, lat, lon in queries:
+            best = min((haversine_py(lat, lon, tl, tn), tid) for tid, tl, tn in targets)
+            assert got[k][0] == best[1], (k, per_call)
+            assert abs(got[k][1] - best[0]) < 1e-6
 
 
 def test_pointer_chains(spark):
