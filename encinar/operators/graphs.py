@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encinar.operators.taxonomy import preferred_by_key
-from encinar.session import checkpoint_root
+from encinar.session import checkpoint_root, written
 
 
 def follow_pointers(taxa: DataFrame, key: str = "ID_SP", pointer: str = "accepted_id",
-                    status: str = "status", target: str = "ACCEPTED",
-                    max_rounds: int | None = None) -> DataFrame:
+                    status: str = "status", target: str = "ACCEPTED") -> DataFrame:
     """Resolve each row to the first ``target``-status row reached by following ``pointer``.
 
     A pointer leads to the preferred row with that key (accepted, then
@@ -46,10 +45,7 @@ def follow_pointers(taxa: DataFrame, key: str = "ID_SP", pointer: str = "accepte
     ).checkpoint(eager=True)
     done = state.filter("_done").drop("_cur", "_seen")
     active = state.filter(~F.col("_done"))
-    rounds = 0
-    limit = max_rounds if max_rounds is not None else 1 << 30
-    while rounds < limit and not active.isEmpty():
-        rounds += 1
+    while not active.isEmpty():
         j = active.join(nxt, active["_cur"] == nxt["_nk"], "left")
         matched = F.col("_nk").isNotNull()
         hops = F.when(matched, F.col("hops") + 1).otherwise(F.col("hops"))
@@ -69,8 +65,7 @@ def follow_pointers(taxa: DataFrame, key: str = "ID_SP", pointer: str = "accepte
     return done.select(key, status, "specificEpithet", "final_id", F.col("hops").cast("int"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each node of an undirected graph with the smallest node of its component.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
@@ -79,9 +74,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     minimum. Nodes are longs. Returns ``node, component`` for every node
     that appears in an edge (isolated nodes are the caller's to add).
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")) \
-             .filter("u != v").distinct().checkpoint(eager=True)
+    e = written(edges.select(F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v"))
+                .filter("u != v").distinct(), "edges")
 
     def both_ways(df):
         return df.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
@@ -108,11 +102,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         tagged = old.withColumn("_s", F.lit(-1)).unionByName(new.withColumn("_s", F.lit(1)))
         return tagged.groupBy("u", "v").agg(F.sum("_s").alias("_s")).filter("_s != 0").isEmpty()
 
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(e)).checkpoint(eager=True)
+    same = False
+    while not same:
+        nxt = written(small_star(large_star(e)), "edges")
         same = unchanged(e, nxt)
         e = nxt
-        if same:
-            break
     d = both_ways(e)
     return d.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))

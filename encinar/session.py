@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # runtime sizes and splits skewed shuffle partitions; UTC keeps dates stable.
@@ -60,3 +60,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a table under the checkpoint root and read it back.
+
+    Like a checkpoint this cuts the lineage, and a lost executor costs nothing.
+    The table's size is then known from its files. A checkpoint keeps the
+    planner's estimate instead, which multiplies with every join of a loop.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
