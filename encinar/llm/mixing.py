@@ -129,7 +129,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
 def mix_documents(documents: DataFrame, id_col: str = "doc_id",
                   dimensions: tuple[str, ...] = ("source", "lang", "topic"), tokens: str = "n_tokens",
-                  exponent: float = 0.7, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                  exponent: float = 0.85, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add the sampling ``probability`` and the decision ``sampled`` to every document.
 
     Without ``targets``, each dimension's present token shares are tempered by
