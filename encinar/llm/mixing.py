@@ -95,7 +95,7 @@ def tempered_shares(cells: DataFrame, dimension: str, exponent: float) -> DataFr
     return totals.join(whole, "_one").select(dimension, (F.col("share") / F.col("_all")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.005, max_rounds: int = 20) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 10) -> DataFrame:
     """Scale ``_weight`` of the cells until every dimension has its target shares.
 
     ``targets`` maps a dimension to its ``share`` per value; values without
@@ -103,38 +103,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     ``tolerance`` from 1. Targets that contradict each other never get there;
     then the weights of the last round stand.
     """
-    targets = {d: written(t, "targets") for d, t in targets.items()}
-    state = written(cells.withColumn("_weight", F.col("_tokens").cast("double")), "cells")
+    state = cells.withColumn("_weight", F.col("_tokens").cast("double"))
+    for dimension, target in targets.items():
+        goal = target.select(dimension, F.col("share").alias(f"_goal{dimension}"))
+        state = state.join(goal, dimension, "left").fillna(0.0, f"_goal{dimension}")
+    state = written(state, "cells")
     for _ in range(max_rounds):
-        total = state.agg(F.sum("_weight")).first()[0]
-        if not total:
-            break
-        state = state.withColumns({"_weight": F.col("_weight") / total, "_moved": F.lit(0.0)})
-        for dimension, target in targets.items():
-            now = state.groupBy(dimension).agg(F.sum("_weight").alias("_now"))
-            factors = now.join(target, dimension, "left").select(
-                dimension, F.when(F.col("_now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("_now"))
-                .otherwise(0.0).alias("_factor"))
-            state = state.join(factors, dimension).withColumns({
-                "_weight": F.col("_weight") * F.col("_factor"),
-                "_moved": F.when(F.col("_weight") > 0, F.greatest("_moved", F.abs(F.col("_factor") - 1)))
-                .otherwise(F.col("_moved"))}).drop("_factor")
+        state = state.withColumn("_moved", F.lit(0.0))
+        for dimension in targets:
+            sums = state.groupBy(dimension).agg(F.sum("_weight").alias("_sum"))
+            factor = F.when(F.col("_sum") > 0, F.col(f"_goal{dimension}") / F.col("_sum")).otherwise(0.0)
+            state = state.join(sums, dimension).withColumns({
+                "_weight": F.col("_weight") * factor,
+                "_moved": F.when(F.col("_weight") > 0, F.greatest("_moved", F.abs(factor - 1))).otherwise(F.col("_moved")),
+            }).drop("_sum")
         state = written(state, "cells")
         moved = state.agg(F.max("_moved")).first()[0]
         state = state.drop("_moved")
-        if moved < tolerance:
+        if moved is None or moved < tolerance:
             break
     return state
 
 
 def mix_documents(documents: DataFrame, id_col: str = "doc_id",
                   dimensions: tuple[str, ...] = ("source", "lang", "topic"), tokens: str = "n_tokens",
-                  exponent: float = 0.85, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                  exponent: float = 0.85, share: float = 0.6,
+                  targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add the sampling ``probability`` and the decision ``sampled`` to every document.
 
     Without ``targets``, each dimension's present token shares are tempered by
-    ``exponent``, which lifts small sources. Probabilities are as large as the
-    targets allow, so the cell that is most wanted is kept whole. A document's
+    ``exponent``, which lifts small sources. The draw is to keep the ``share``
+    of all tokens. A cell of which more is wanted than there is, which happens
+    to rare ones, is kept whole and falls short by the rest. A document's
     draw depends on its id alone: copies of an id share their fate, and a
     larger share keeps all that a smaller one kept. NULL in a dimension is a
     value of its own. Cells without a token keep all their documents. Input
@@ -148,10 +148,11 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
     goals = {f"_{d}": t.select(F.concat(F.lit("="), F.col(d).cast("string")).alias(f"_{d}"), "share")
              for d, t in (targets or {}).items()}
     weights = rake(cells, {k: goals.get(k) or tempered_shares(cells, k, exponent) for k in keys})
-    ratio = F.when(F.col("_tokens") > 0, F.col("_weight") / F.col("_tokens"))
-    largest = weights.agg(F.max(ratio)).first()[0]
+    tokens_of_all, wanted = weights.agg(F.sum("_tokens"), F.sum("_weight")).first()
+    scale = share * tokens_of_all / wanted if wanted else 0.0
+    chance = F.when(F.col("_tokens") > 0, F.least(F.lit(1.0), scale * F.col("_weight") / F.col("_tokens"))).otherwise(1.0)
     # Its size is known, so Spark sends it to the documents while it is small.
-    chances = written(weights.select(*keys, F.coalesce(ratio / F.lit(largest or 1.0), F.lit(1.0)).alias("probability")))
+    chances = written(weights.select(*keys, chance.alias("probability")), "chances")
     drawn = keyed.join(chances, keys).drop(*keys)
     uniform = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mixing")), 11) / F.lit(float(1 << 53))
     return drawn.withColumn("sampled", uniform < F.col("probability"))
