@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encinar.session import written
+
 
 # Largest side, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -20,18 +21,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_weight: int = BROADCAST_MAX_WEIGHT) -> DataFrame:
     """Materialise a derived lookup table and broadcast it only when it is small.
 
-    The table is cached and measured in one job (a lost cache block is
-    recomputed from its plan). Up to ``max_rows`` rows, and up to
+    The table is written to the shared folder, so it holds what its sources
+    hold now and a lost executor costs nothing, and is then measured. Up to ``max_rows`` rows, and up to
     ``max_weight`` in total of the per-row ``weight`` when one is given (the
     length of an array column, say), it is marked for broadcast and the
-    broadcast is built from the cache; beyond that the caller's join stays a
+    broadcast is built from the written table; beyond that the caller's join stays a
     shuffle join and adaptive execution handles skew.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if weight is None:
-        return F.broadcast(cached) if cached.limit(max_rows + 1).count() <= max_rows else cached
-    n, w = cached.agg(F.count(F.lit(1)), F.coalesce(F.sum(weight), F.lit(0))).first()
-    return F.broadcast(cached) if n <= max_rows and w <= max_weight else cached
+    table = written(df, "lookup")
+    n, w = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.lit(0) if weight is None else weight), F.lit(0))).first()
+    return F.broadcast(table) if n <= max_rows and w <= max_weight else table
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):

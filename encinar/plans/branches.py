@@ -68,20 +68,27 @@ def _taxon_columns(p: TaxonProfile) -> dict:
     }
 
 
-def specimen_elevation_audit(specimens: DataFrame, taxa: DataFrame,
-                             profile: TaxonProfile = OAK_PROFILE) -> DataFrame:
+def with_elevation_check(df: DataFrame, keys: list[str], skip_null: bool = True) -> DataFrame:
+    """Add the elevation mean and deviation per group, and each record's elevation flag."""
+    df = with_group_stats(df, keys, "elevation", skip_null=skip_null)
+    return df.withColumn("inRange", elevation_flag("elevation", "min_elev", "max_elev", "tol"))
+
+
+def specimen_elevation_audit(specimens: DataFrame, taxa: DataFrame, profile: TaxonProfile = OAK_PROFILE,
+                             check: bool = True) -> DataFrame:
     """Preserved specimens with their accepted taxon and elevation flag.
 
     Text is trimmed, the herbarium filter keeps ``basisOfRecord`` equal to the
     profile's value, taxa join on ``ID_SP`` with NULL matching NULL, and the
     tolerance is the sample deviation of stated elevations per ``ID_SP``.
+    Without ``check``, here and in the other branches, the statistics and the
+    flag are left out, which saves a pass over the records.
     """
     s = filter_specimens(text_columns(specimens), profile.specimen_basis)
     j = join_taxonomy(s, accepted_taxa(taxa), [("ID_SP", "ID_SP")])
     j = with_limits(j).withColumn("elevation", to_number("elevation_y"))
-    j = with_group_stats(j, ["ID_SP"], "elevation", skip_null=True)
-    return (j.withColumn("inRange", elevation_flag("elevation", "min_elev", "max_elev", "tol"))
-             .withColumn("specificEpithet", F.col(TAX + "specificEpithet"))
+    j = with_elevation_check(j, ["ID_SP"]) if check else j
+    return (j.withColumn("specificEpithet", F.col(TAX + "specificEpithet"))
              .withColumn("record_id", F.col("gbifID"))
              .withColumn("epithet", F.col(TAX + "specificEpithet")))
 
@@ -125,7 +132,7 @@ def specimen_records(audit: DataFrame, boundaries: DataFrame | None, citations:
 
 def literature_records(literature: DataFrame, taxa: DataFrame, grid: DataFrame,
                        citations: DataFrame, profile: TaxonProfile = OAK_PROFILE,
-                       grid_spec: GridSpec = DEFAULT_GRID) -> DataFrame:
+                       grid_spec: GridSpec = DEFAULT_GRID, check: bool = True) -> DataFrame:
     """Literature branch: rows with a longitude, accepted epithet preferred, grid elevation.
 
     The tolerance groups rows by the joined taxon id without skipping NULL
@@ -139,8 +146,7 @@ def literature_records(literature: DataFrame, taxa: DataFrame, grid: DataFrame,
     j = with_limits(j).withColumn("ID_SP", F.col(TAX + "ID_SP"))
     j = with_grid_value(j, grid, "LONGITUD", "LATITUD", grid_spec.origin_lon,
                         grid_spec.origin_lat, grid_spec.step)
-    j = with_group_stats(j, ["ID_SP"], "elevation", skip_null=False)
-    j = j.withColumn("inRange", elevation_flag("elevation", "min_elev", "max_elev", "tol"))
+    j = with_elevation_check(j, ["ID_SP"], skip_null=False) if check else j
     j = _with_citation(j, citations)
     return j.withColumns({
         **_taxon_columns(profile),
@@ -162,7 +168,8 @@ def name_parts(df: DataFrame, name: str = "scientific_name",
 def citizen_records(observations: DataFrame, taxa: DataFrame, grid: DataFrame,
                     boundaries: DataFrame | None, profile: TaxonProfile = OAK_PROFILE,
                     grid_spec: GridSpec = DEFAULT_GRID, latest: bool = True,
-                    index: DataFrame | None = None, municipality: bool = True) -> DataFrame:
+                    index: DataFrame | None = None, municipality: bool = True,
+                    check: bool = True) -> DataFrame:
     """Citizen branch over the current version of each observation.
 
     Names without an epithet are dropped; the tolerance groups rows by the
@@ -178,8 +185,7 @@ def citizen_records(observations: DataFrame, taxa: DataFrame, grid: DataFrame,
                           grid_spec.origin_lat, grid_spec.step)
     j = join_taxonomy(obs, accepted_taxa(taxa), [("genero", "genero"), ("epithet", "specificEpithet")])
     j = with_limits(j).withColumn("ID_SP", F.col(TAX + "ID_SP"))
-    j = with_group_stats(j, ["epithet"], "elevation", skip_null=True)
-    j = j.withColumn("inRange", elevation_flag("elevation", "min_elev", "max_elev", "tol"))
+    j = with_elevation_check(j, ["epithet"]) if check else j
     if municipality:
         j = _with_municipality(j, boundaries, "longitude", "latitude", index)
     fecha = date_to_text("observed_on")

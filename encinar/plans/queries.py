@@ -2,7 +2,7 @@
 
 Each query is a function ``(spark, root) -> DataFrame`` where ``root`` is a
 folder holding the survey tables as ``<root>/<table>.parquet``. The functions
-only build plans; nothing runs until the caller acts on the result.
+build plans; only size checks and the tables that cut long plans run at once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from encinar.operators.versions import latest_versions
 from encinar.plans import branches as B
 from encinar.profile import OAK_PROFILE
 from encinar.schemas import FIELD_COLUMNS, MANIFEST_COLUMNS, SPECIES_KEYS
-from encinar.sources.tables import read_table, write_table
+from encinar.sources.tables import WAYPOINT_SCHEMA, read_table, table_path, write_table
 
 
 class Store:
@@ -50,8 +50,8 @@ class Store:
         return self._tables["_muni_index"]
 
 
-def _audit(s: Store) -> DataFrame:
-    return B.specimen_elevation_audit(s.specimens, s.taxa)
+def _audit(s: Store, check: bool = True) -> DataFrame:
+    return B.specimen_elevation_audit(s.specimens, s.taxa, check=check)
 
 
 def specimen_elevation_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -78,19 +78,22 @@ def species_flag_counts(spark: SparkSession, root: str) -> DataFrame:
 # Branches and the merged occurrence table
 # ---------------------------------------------------------------------------
 
-def _literature(s: Store) -> DataFrame:
-    return B.literature_records(s.literature, s.taxa, s.elevation_cells, s.citations)
+def _literature(s: Store, check: bool = True) -> DataFrame:
+    return B.literature_records(s.literature, s.taxa, s.elevation_cells, s.citations, check=check)
 
 
-def _citizen(s: Store, municipality: bool = True) -> DataFrame:
+def _citizen(s: Store, municipality: bool = True, check: bool = True) -> DataFrame:
     index = s.municipality_index() if municipality else None
     return B.citizen_records(s.observations, s.taxa, s.elevation_cells, s.boundaries,
-                             index=index, municipality=municipality)
+                             index=index, municipality=municipality, check=check)
+
+
+def _specimens(s: Store, check: bool = True) -> DataFrame:
+    return B.specimen_records(_audit(s, check), s.boundaries, s.citations, index=s.municipality_index())
 
 
 def _unified(s: Store) -> DataFrame:
-    spec = B.specimen_records(_audit(s), s.boundaries, s.citations, index=s.municipality_index())
-    return B.unified_occurrences([spec, _literature(s), _citizen(s)])
+    return B.unified_occurrences([_specimens(s, check=False), _literature(s, check=False), _citizen(s, check=False)])
 
 
 def _preserved(s: Store) -> DataFrame:
@@ -101,13 +104,13 @@ def _preserved_with_taxa(s: Store) -> DataFrame:
     return join_taxonomy(_preserved(s), accepted_taxa(s.taxa), [("ID_SP", "ID_SP")])
 
 
-def _branch_rows(s: Store) -> DataFrame:
+def _branch_rows(s: Store, check: bool = True) -> DataFrame:
     """Working columns of the three branches, stacked with a ``branch`` label."""
-    cols = ["branch", "record_id", "ID_SP", "epithet", "elevation", "min_elev", "max_elev",
-            "tol", "inRange"]
-    spec = _audit(s).withColumn("branch", F.lit("specimens"))
-    lit = _literature(s).withColumn("record_id", F.col("record_id"))
-    cit = _citizen(s, municipality=False)
+    cols = ["branch", "record_id", "ID_SP", "epithet", "elevation", "min_elev", "max_elev"]
+    cols += ["tol", "inRange"] if check else []
+    spec = _audit(s, check).withColumn("branch", F.lit("specimens"))
+    lit = _literature(s, check)
+    cit = _citizen(s, municipality=False, check=check)
     return spec.select(*cols).unionByName(lit.select(*cols)).unionByName(cit.select(*cols))
 
 
@@ -120,6 +123,11 @@ def _branch_table(df: DataFrame) -> DataFrame:
     return df.select(*[B.conform_column(c) for c in B.OCCURRENCE_COLUMNS], *BRANCH_COLUMNS)
 
 
+def specimen_records(spark: SparkSession, root: str) -> DataFrame:
+    """Preserved specimens in the occurrence layout, followed by their elevation-check columns."""
+    return _branch_table(_specimens(Store(spark, root)))
+
+
 def literature_records(spark: SparkSession, root: str) -> DataFrame:
     """Literature records in the occurrence layout, followed by their elevation-check columns."""
     return _branch_table(_literature(Store(spark, root)))
@@ -249,7 +257,8 @@ def species_accumulation(spark: SparkSession, root: str) -> DataFrame:
     """New and cumulative species by collection year among preserved specimens."""
     s = Store(spark, root)
     t = accepted_taxa(s.taxa).select(F.col("ID_SP").alias("_tid"))
-    p = _preserved(s).filter(is_whole_number_text("year"))
+    # A whole number too long for a year is no year either.
+    p = _preserved(s).filter(is_whole_number_text("year") & F.col("year").try_cast("int").isNotNull())
     # A semi-join: each specimen counts once even if its id has several taxon rows.
     j = p.join(t, p["ID_SP"] == t["_tid"], "left_semi").withColumn("year", F.col("year").cast("int"))
     per_year = j.groupBy("year").agg(F.count(F.lit(1)).alias("n_records"))
@@ -330,7 +339,7 @@ def write_review_queue(spark: SparkSession, root: str, out_root: str,
 
 def range_extension_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Species whose recorded elevations reach beyond the published range."""
-    rows = _branch_rows(Store(spark, root)).filter(
+    rows = _branch_rows(Store(spark, root), check=False).filter(
         F.col("ID_SP").isNotNull() & F.col("elevation").isNotNull() &
         F.col("min_elev").isNotNull() & F.col("max_elev").isNotNull())
     g = rows.groupBy("ID_SP").agg(
@@ -344,19 +353,17 @@ def range_extension_candidates(spark: SparkSession, root: str) -> DataFrame:
 def field_verification_plan(spark: SparkSession, root: str) -> DataFrame:
     """Flagged records to verify in the field, most doubtful first.
 
-    Takes the records beyond the widened range (flag 0) and ranks them by how
-    far they lie outside the published range, in units of the species'
-    tolerance when known (else in metres), then by branch and id. ``priority``
-    is the position in that order; ``excess_m`` the distance to the nearest
-    published limit.
+    Takes the records beyond the widened range (flag 0), each once, and ranks
+    them by how many metres they lie outside the published range
+    (``excess_m``), then by branch and id. ``priority`` is the position in
+    that order.
     """
     queue, _ = split_review_queue(_branch_rows(Store(spark, root)))
     excess = F.greatest(F.col("min_elev") - F.col("elevation"), F.col("elevation") - F.col("max_elev"))
-    score = F.coalesce(F.try_divide(excess, F.col("tol")), excess)
-    q = queue.withColumn("excess_m", excess).withColumn("score", score)
-    out = global_position(q, [F.col("score").desc_nulls_last(), F.col("branch").asc(),
+    q = queue.withColumn("excess_m", excess).dropDuplicates(["branch", "record_id"])
+    out = global_position(q, [F.col("excess_m").desc_nulls_last(), F.col("branch").asc(),
                               F.col("record_id").asc()], name="priority")
-    return out.select("priority", *QUEUE_COLUMNS, "excess_m", "score")
+    return out.select("priority", *QUEUE_COLUMNS, "excess_m")
 
 
 def point_elevations(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +386,7 @@ def point_elevations(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_elevation_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate elevation quartiles of citizen records per parsed species."""
-    c = _citizen(Store(spark, root), municipality=False).filter(F.col("elevation").isNotNull() & F.col("ESPECIE").isNotNull())
+    c = _citizen(Store(spark, root), municipality=False, check=False).filter(F.col("elevation").isNotNull() & F.col("ESPECIE").isNotNull())
     q = F.percentile_approx("elevation", [0.25, 0.5, 0.75], 10000)
     out = c.groupBy("ESPECIE").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("ESPECIE", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"),
@@ -695,7 +702,7 @@ def _track(wp: DataFrame) -> DataFrame:
 
 def waypoint_track(spark: SparkSession, root: str) -> DataFrame:
     """GPS waypoints in time order with the distance from the previous point."""
-    t = _track(Store(spark, root).waypoints)
+    t = _track(spark.read.schema(WAYPOINT_SCHEMA).parquet(table_path(root, "waypoints")))
     return t.select("ID", "time", "lat", "lon", "ele", "name", "position", "step_m")
 
 
@@ -759,7 +766,6 @@ def observations_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the observation export into a current-observation table and return that table."""
     from encinar.session import scratch_path
     from encinar.streaming import observations as ST
-    from encinar.sources.tables import table_path
     path = table_path(root, "observations")
     schema = spark.read.parquet(path).schema
     work = scratch_path(spark, "observations-current")
@@ -773,7 +779,6 @@ def species_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the observation export into running counts per genus and epithet."""
     from encinar.session import scratch_path
     from encinar.streaming import observations as ST
-    from encinar.sources.tables import table_path
     path = table_path(root, "observations")
     schema = spark.read.parquet(path).schema
     work = scratch_path(spark, "species-counts")

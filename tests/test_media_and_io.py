@@ -46,7 +46,7 @@ def test_file_photos_is_repeatable(spark, scratch):
     assert first[(None, "Q.alba")] == "unmatched"
     assert first[("campo/COL-1/IMG_1.JPG", "Q.../x")] == "rejected_name"
     two = sorted(first[(p, "Q.rugosa")] for p in ["campo/COL-1/IMG_2.JPG", "campo/COL-2/IMG_2.JPG"])
-    assert two in (["clash", "copied"], ["copied", "present"])
+    assert two == ["clash", "copied"]
     assert sorted(os.listdir(dest)) == ["Q.rugosa"]
     snapshot = {f: os.path.getsize(os.path.join(dest, "Q.rugosa", f)) for f in os.listdir(os.path.join(dest, "Q.rugosa"))}
     second = M.file_photos(manifest, scratch, dest).collect()
