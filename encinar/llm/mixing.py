@@ -64,8 +64,10 @@ def fit_topics(documents: DataFrame, text: str = "text", topics: int = 8, coarse
     Topics are clusters of what the coarse centres leave unexplained, so every
     language can have every topic.
     """
-    rows = (documents.filter(F.length(text) > 0).select(F.col(text).alias("_text"), F.xxhash64(text).alias("_order"))
-            .orderBy("_order").limit(max_rows))
+    rows = documents.filter(F.length(text) > 0).select(F.col(text).alias("_text"), F.xxhash64(text).alias("_order"))
+    # Only hashes are sorted; texts are read once it is known which are needed.
+    last = rows.select("_order").distinct().orderBy("_order").limit(max_rows).agg(F.max("_order")).first()[0]
+    rows = rows.filter(F.col("_order") <= F.lit(last)).dropDuplicates(["_order"])
     outputs = StructType([StructField("_profile", ArrayType(DoubleType()))])
     found = add_text_columns(rows, "_text", lambda data, offsets: [
         pa.array(list(word_profiles(data, offsets)[0]), pa.list_(pa.float64()))], outputs, ["_order"])
