@@ -11,8 +11,6 @@ batches are recognised by their batch id and change nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from encinar.functions.text import respell, word_run
 from encinar.operators.versions import latest_versions
 from encinar.profile import OAK_PROFILE, TaxonProfile
+from encinar.session import file_system
 from encinar.streaming.versioned import SlicedTable, VersionedTable
 
 
@@ -28,7 +27,7 @@ def _touched(table: SlicedTable, rows: DataFrame) -> list[int]:
     return [r[0] for r in rows.select(table.slice_of().alias("_s")).distinct().collect()]
 
 
-def upsert_batch(spark: SparkSession, table: SlicedTable, batch: DataFrame, batch_id: int) -> None:
+def upsert_batch(table: SlicedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch into the current-observation table (idempotent per batch id).
 
     Only the slices holding the batch's ids are read, merged and rewritten.
@@ -39,7 +38,7 @@ def upsert_batch(spark: SparkSession, table: SlicedTable, batch: DataFrame, batc
     incoming = latest_versions(batch).persist()
     try:
         touched = _touched(table, incoming)
-        current = table.read(spark, batch.schema, slices=touched)
+        current = table.read(batch.schema, slices=touched)
         table.write(latest_versions(current.unionByName(incoming)), batch_id)
         table.commit(batch_id, touched)
     finally:
@@ -49,16 +48,16 @@ def upsert_batch(spark: SparkSession, table: SlicedTable, batch: DataFrame, batc
 def start_upsert(spark: SparkSession, source: DataFrame, target_root: str, checkpoint: str,
                  trigger: dict | None = None):
     """Start the merge of a streaming observation source into ``target_root``."""
-    table = SlicedTable(target_root)
+    table = SlicedTable(spark, target_root)
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: upsert_batch(spark, table, df, bid))
+              .foreachBatch(lambda df, bid: upsert_batch(table, df, bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def read_current(spark: SparkSession, target_root: str, schema) -> DataFrame:
-    return SlicedTable(target_root).read(spark, schema)
+    return SlicedTable(spark, target_root).read(schema)
 
 
 GROUP_SCHEMA = StructType([
@@ -73,8 +72,8 @@ def _groups(df: DataFrame, profile: TaxonProfile) -> DataFrame:
               .withColumn("epithet", respell(word_run("scientific_name", 1), profile.respellings)))
 
 
-def count_batch(spark: SparkSession, state: SlicedTable, counts: VersionedTable,
-                batch: DataFrame, batch_id: int, profile: TaxonProfile = OAK_PROFILE) -> None:
+def count_batch(state: SlicedTable, counts: VersionedTable, batch: DataFrame,
+                batch_id: int, profile: TaxonProfile = OAK_PROFILE) -> None:
     """Fold one batch into the per-id state and the per-(genus, epithet) counts.
 
     Each id whose newest version changes moves one unit from its old group
@@ -88,16 +87,16 @@ def count_batch(spark: SparkSession, state: SlicedTable, counts: VersionedTable,
     incoming = _groups(latest_versions(batch), profile).select("id", "updated_at", "genero", "epithet")
     incoming = incoming.persist()
     try:
-        _count_batch(spark, state, counts, incoming, batch_id, last)
+        _count_batch(state, counts, incoming, batch_id, last)
     finally:
         incoming.unpersist()
 
 
-def _count_batch(spark, state, counts, incoming, batch_id, last) -> None:
+def _count_batch(state, counts, incoming, batch_id, last) -> None:
     state_schema = incoming.schema
     touched = _touched(state, incoming)
     # The counts marker commits both tables: state is read at the same version.
-    old = state.read(spark, state_schema, version=last, slices=touched)
+    old = state.read(state_schema, version=last, slices=touched)
     o = old.select(F.col("id"), F.col("updated_at").alias("_ou"), F.col("genero").alias("_og"),
                    F.col("epithet").alias("_oe"))
     j = incoming.join(o, "id", "left")
@@ -106,7 +105,7 @@ def _count_batch(spark, state, counts, incoming, batch_id, last) -> None:
     plus = moved.select("genero", "epithet", F.lit(1).cast("long").alias("d"))
     minus = moved.filter(F.col("_ou").isNotNull()).select(
         F.col("_og").alias("genero"), F.col("_oe").alias("epithet"), F.lit(-1).cast("long").alias("d"))
-    current = counts.read(spark, GROUP_SCHEMA).select("genero", "epithet",
+    current = counts.read(GROUP_SCHEMA).select("genero", "epithet",
                                                       F.col("n_observations").alias("d"))
     new_counts = (current.unionByName(plus).unionByName(minus)
                   .groupBy("genero", "epithet").agg(F.sum("d").alias("n_observations"))
@@ -121,20 +120,20 @@ def _count_batch(spark, state, counts, incoming, batch_id, last) -> None:
 def start_counts(spark: SparkSession, source: DataFrame, root: str, checkpoint: str,
                  trigger: dict | None = None, profile: TaxonProfile = OAK_PROFILE):
     """Start the running species counts of a streaming observation source under ``root``."""
-    state, counts = _count_tables(root)
+    state, counts = _count_tables(spark, root)
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: count_batch(spark, state, counts, df, bid, profile))
+              .foreachBatch(lambda df, bid: count_batch(state, counts, df, bid, profile))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def _count_tables(root: str) -> tuple[SlicedTable, VersionedTable]:
-    return SlicedTable(os.path.join(root, "state")), VersionedTable(os.path.join(root, "counts"))
+def _count_tables(spark: SparkSession, root: str) -> tuple[SlicedTable, VersionedTable]:
+    return SlicedTable(spark, f"{root}/state"), VersionedTable(spark, f"{root}/counts")
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _count_tables(root)[1].read(spark, GROUP_SCHEMA)
+    return _count_tables(spark, root)[1].read(GROUP_SCHEMA)
 
 
 def observation_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -142,7 +141,8 @@ def observation_stream(spark: SparkSession, path: str, schema, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    store, where = file_system(spark, path)
+    if store.isFile(where):
+        reader = reader.option("pathGlobFilter", where.getName())
+        path = where.getParent().toString()
     return reader.parquet(path)

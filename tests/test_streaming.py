@@ -32,7 +32,7 @@ def _split_export(spark, small, folder, parts, seed):
 
 def test_upsert_any_order_and_restart(spark, small, scratch):
     obs, chunks = _chunks(spark, small, 6, seed=11)
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    table, ckpt = "file://" + os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     # The first run sees half of the export; the job is then restarted after the rest arrives.
     staged = os.path.join(scratch, "staged")
     _write_chunks(spark, obs, chunks[:3], staged)
@@ -43,9 +43,9 @@ def test_upsert_any_order_and_restart(spark, small, scratch):
     _write_chunks(spark, obs, chunks[3:], staged, start=3)
     ST.start_upsert(spark, stream(), table, ckpt).awaitTermination()
     # A replayed batch id changes nothing.
-    table_obj = ST.SlicedTable(table)
+    table_obj = ST.SlicedTable(spark, table)
     before = table_obj.committed()
-    ST.upsert_batch(spark, table_obj, obs.limit(5), before)
+    ST.upsert_batch(table_obj, obs.limit(5), before)
     assert table_obj.committed() == before
     current = ST.read_current(spark, table, obs.schema)
     assert first <= current.count()
@@ -77,25 +77,25 @@ def test_sliced_upsert_rewrites_only_touched_slices(spark, small, scratch):
     obs, chunks = _chunks(spark, small, 4, seed=5)
     ids = sorted({r.id for r in obs.select("id").collect()})
     width = max(1, (ids[-1] - ids[0]) // 6 + 1)
-    table = ST.SlicedTable(os.path.join(scratch, "sliced"), width=width)
+    table = ST.SlicedTable(spark, os.path.join(scratch, "sliced"), width=width)
     for bid, chunk in enumerate(chunks):
-        ST.upsert_batch(spark, table, spark.createDataFrame(chunk, obs.schema), bid)
+        ST.upsert_batch(table, spark.createDataFrame(chunk, obs.schema), bid)
     want = latest_versions(obs)
-    current = table.read(spark, obs.schema)
+    current = table.read(obs.schema)
     assert current.count() == want.count()
     assert current.exceptAll(want).isEmpty() and want.exceptAll(current).isEmpty()
     # A batch holding the versions of one id touches one slice; the others stay where they were.
     before = table.manifest()
     one = obs.filter(F.col("id") == ids[0])
-    ST.upsert_batch(spark, table, one, len(chunks))
+    ST.upsert_batch(table, one, len(chunks))
     after = table.manifest()
     changed = {s for s in after if after[s] != before.get(s)}
     assert changed == {ids[0] // width}
     assert len(after) == len(before) > 1
     # Replaying an old batch id changes nothing.
-    ST.upsert_batch(spark, table, spark.createDataFrame(chunks[0], obs.schema), 0)
+    ST.upsert_batch(table, spark.createDataFrame(chunks[0], obs.schema), 0)
     assert table.manifest() == after
-    again = table.read(spark, obs.schema)
+    again = table.read(obs.schema)
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
 
 
@@ -103,11 +103,11 @@ def test_sliced_counts_match_batch(spark, small, scratch):
     obs, chunks = _chunks(spark, small, 5, seed=9)
     ids = sorted({r.id for r in obs.select("id").collect()})
     width = max(1, (ids[-1] - ids[0]) // 5 + 1)
-    state = ST.SlicedTable(os.path.join(scratch, "state"), width=width)
-    counts = ST.VersionedTable(os.path.join(scratch, "counts"))
+    state = ST.SlicedTable(spark, os.path.join(scratch, "state"), width=width)
+    counts = ST.VersionedTable(spark, os.path.join(scratch, "counts"))
     for bid, chunk in enumerate(chunks):
-        ST.count_batch(spark, state, counts, spark.createDataFrame(chunk, obs.schema), bid)
-    got = counts.read(spark, ST.GROUP_SCHEMA)
+        ST.count_batch(state, counts, spark.createDataFrame(chunk, obs.schema), bid)
+    got = counts.read(ST.GROUP_SCHEMA)
     want = (ST._groups(latest_versions(obs), ST.OAK_PROFILE).groupBy("genero", "epithet")
             .agg(F.count(F.lit(1)).alias("n_observations")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
