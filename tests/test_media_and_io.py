@@ -25,6 +25,7 @@ def _make_store(root):
 def test_listing_and_folders(spark, scratch):
     _make_store(scratch)
     listing = M.list_store(spark, os.path.join(scratch, "campo"))
+    assert {r.path: r.size_bytes for r in listing.collect()} == {k: len(v) for k, v in _make_store(scratch).items()}
     folders = M.collection_folders(listing)
     got = sorted(r.id for r in folders.collect())
     assert "campo/COL-2/originales/IMG_3.JPG" not in got
