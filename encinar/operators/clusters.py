@@ -3,16 +3,18 @@
 Points are binned into small lat/lon cells whose size guarantees that any
 two points in the same or in adjacent cells (including diagonals) lie within
 the linkage distance; a cell is therefore one node of the graph, and points
-at the same spot collapse before any pair is formed. Cells farther apart
-but within reach are decided in two steps. Each cell is cut into
+at the same spot collapse before any pair is formed. Touching cells are
+joined into groups first. Cells farther apart but within reach matter only
+if they lie in different groups, which is rare in dense areas, and are
+decided in two steps. Each cell is cut into
 ``refine`` x ``refine`` sub-cells with the bounding box of their distinct
 positions. A pair of sub-cells whose farthest possible points are within the
 distance links the two cells outright; a pair whose boxes are out of reach
 is dropped. Only the remaining, ambiguous sub-cell pairs compare positions,
 and those comparisons are split into buckets of at most ``max_group``
 positions per side, so no join group grows with the density of a spot.
-Connected components of the cell graph give the clusters. Every join here
-has two sides that grow with the data, so each is a sort-merge join.
+Connected components of the groups give the clusters, whose sizes are added
+up from the cells before they reach the points.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from encinar.functions.geo import EARTH_RADIUS, haversine_m
 from encinar.operators.graphs import connected_components
-from encinar.session import checkpoint_root
+from encinar.session import checkpoint_root, written
 
 _METRES_PER_DEGREE = math.pi * EARTH_RADIUS / 180.0
 
@@ -91,7 +93,9 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     pts = pts.checkpoint(eager=True)
     cells = pts.groupBy("cell", "ci", "cj").agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
-        F.min("lon").alias("lon0"), F.max("lon").alias("lon1"))
+        F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    cells = written(cells, "cells")
     # Longitude reach grows with latitude; bound it by the cell's farthest latitude.
     phi = F.least(F.lit(89.999), F.greatest(F.abs("lat0"), F.abs("lat1")) + F.lit(reach_lat + side))
     dlon = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(distance_m / (2 * EARTH_RADIUS)))
@@ -115,7 +119,15 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
                   .select("cell", "ncell", near.alias("near"))
                   .checkpoint(eager=True))
     sure = pairs.filter("near").select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-    maybe = pairs.filter(~F.col("near")).select("cell", "ncell")
+    touching = connected_components(sure)
+    groups = written(cells.join(touching, cells["cell"] == touching["node"], "left")
+                          .select("cell", F.coalesce("component", "cell").alias("group"), "first", "n"), "groups")
+
+    def with_groups(pairs):
+        other = groups.select(F.col("cell").alias("ncell"), F.col("group").alias("ngroup"))
+        return pairs.join(groups.select("cell", "group"), "cell").join(other, "ncell")
+
+    maybe = written(with_groups(pairs.filter(~F.col("near"))).filter("group != ngroup").select("cell", "ncell"), "pairs")
 
     # Sub-cell boxes of distinct positions decide most farther pairs without points.
     spots = pts.select("cell", "sub", "lat", "lon").distinct()
@@ -151,10 +163,10 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     checked = (a.select(*keys, "alat", "alon").join(b.select(*keys, "blat", "blon").hint("merge"), keys)
                 .filter(haversine_m("alat", "alon", "blat", "blon") <= F.lit(distance_m))
                 .select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct())
-    labels = connected_components(sure.unionByName(by_box).unionByName(checked))
-    cell_label = (cells.select("cell").join(labels.hint("merge"), cells["cell"] == labels["node"], "left")
-                       .select("cell", F.coalesce("component", "cell").alias("component")))
-    tagged = pts.join(cell_label.hint("merge"), "cell")
-    sizes = tagged.groupBy("component").agg(F.min("id").alias("cluster_id"),
-                                            F.count(F.lit(1)).alias("cluster_size"))
-    return tagged.join(sizes.hint("merge"), "component").select("id", "cluster_id", "cluster_size")
+    links = with_groups(by_box.unionByName(checked).select(F.col("src").alias("cell"), F.col("dst").alias("ncell")))
+    joined = connected_components(links, "group", "ngroup")
+    named = (groups.join(joined, groups["group"] == joined["node"], "left")
+                   .select("cell", F.coalesce("component", "group").alias("component"), "first", "n"))
+    sizes = named.groupBy("component").agg(F.min("first").alias("cluster_id"), F.sum("n").alias("cluster_size"))
+    named = written(named.join(sizes, "component").select("cell", "cluster_id", "cluster_size"), "clusters")
+    return pts.join(named, "cell").select("id", "cluster_id", "cluster_size")

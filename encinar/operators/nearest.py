@@ -8,6 +8,11 @@ to the edge of the searched block, which no unseen target can beat; the
 others move to the next level, whose cells are four times as large. Ties go
 to the lowest target id.
 
+Inside a task the targets of a cell are halved again and again by position,
+and a query only visits halves that can hold a nearer target, so the work
+grows with the queries and not with queries times targets. Targets are also
+found across the 180th meridian.
+
 A cell holding more queries or targets than one group should take is split
 on both sides: its queries are hashed into ``qb`` buckets and its targets
 into ``tb`` buckets, every (query bucket, target bucket) pair is one group,
@@ -36,7 +41,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StructField,
 
 from encinar.functions.geo import EARTH_RADIUS
 from encinar.operators.joins import bounded_broadcast
-from encinar.session import checkpoint_root
+from encinar.session import checkpoint_root, written
 
 # The task functions below run in Python workers; ship them by value so
 # executors need not have this package installed.
@@ -54,9 +59,12 @@ _RESULT = StructType([
 # Query rows times target rows compared at once inside a task.
 _CHUNK = 2_000_000
 
+# Targets that are compared with a query one by one.
+_LEAF = 32
+
 # Largest number of queries and of targets placed in one group.
-MAX_GROUP_QUERIES = 20_000
-MAX_GROUP_TARGETS = 20_000
+MAX_GROUP_QUERIES = 200_000
+MAX_GROUP_TARGETS = 200_000
 # Rows (queries and target copies) aimed at one pandas call, which holds many cells.
 ROWS_PER_CALL = 200_000
 
@@ -69,6 +77,53 @@ def _haversine_np(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(1.0, h)))
 
 
+def _on_sphere(lat, lon):
+    """Points of the unit sphere; chords between them grow with the distance."""
+    p, q = np.radians(lat), np.radians(lon)
+    return np.column_stack([np.cos(p) * np.cos(q), np.cos(p) * np.sin(q), np.sin(p)])
+
+
+def _halved(points, members):
+    """Members split at the median of their widest axis until few are left."""
+    if len(members) <= _LEAF:
+        return np.sort(members)
+    axis = int(np.ptp(points[members], axis=0).argmax())
+    along, half = points[members, axis], len(members) // 2
+    order = np.argpartition(along, half)
+    return (axis, along[order[half]], _halved(points, members[order[:half]]), _halved(points, members[order[half:]]))
+
+
+def _nearest(q_lat, q_lon, t_lat, t_lon):
+    """Distance and index of each query's nearest target; the lowest index among ties."""
+    q, t = _on_sphere(q_lat, q_lon), _on_sphere(t_lat, t_lon)
+    best, which = np.full(len(q), np.inf), np.full(len(q), len(t))
+
+    def visit(node, asked):
+        if not len(asked):
+            return
+        if isinstance(node, tuple):
+            axis, edge, low, high = node
+            gap = q[asked, axis] - edge
+            below = gap < 0
+            visit(low, asked[below])
+            visit(high, asked[~below])
+            # The margin covers rounding, so that ties beyond the edge are seen too.
+            reach = 2 * np.sin(np.minimum(best[asked] / (2 * EARTH_RADIUS), np.pi / 2)) + 1e-9
+            across = np.abs(gap) <= reach
+            visit(high, asked[below & across])
+            visit(low, asked[~below & across])
+            return
+        for part in np.array_split(asked, len(asked) * len(node) // _CHUNK + 1):
+            d = _haversine_np(q_lat[part, None], q_lon[part, None], t_lat[None, node], t_lon[None, node])
+            k = d.argmin(axis=1)
+            d, k = d[np.arange(len(k)), k], node[k]
+            nearer = (d < best[part]) | ((d == best[part]) & (k < which[part]))
+            best[part[nearer]], which[part[nearer]] = d[nearer], k[nearer]
+
+    visit(_halved(t, np.arange(len(t))), np.arange(len(q)))
+    return best, which
+
+
 def _search_cell(ci: int, cj: int, side: float, queries: pd.DataFrame,
                  targets: pd.DataFrame | None) -> tuple:
     """Best target of each query of one cell (or bucket pair), and its safe distance.
@@ -87,14 +142,8 @@ def _search_cell(ci: int, cj: int, side: float, queries: pd.DataFrame,
         t_lat = targets["tlat"].to_numpy(float)[order]
         t_lon = targets["tlon"].to_numpy(float)[order]
         t_id = targets["tid"].to_numpy(np.int64)[order]
-        step = max(1, _CHUNK // max(1, len(t_id)))
-        for s in range(0, n, step):
-            d = _haversine_np(q_lat[s:s + step, None], q_lon[s:s + step, None],
-                              t_lat[None, :], t_lon[None, :])
-            k = np.argmin(d, axis=1)  # first minimum: lowest id among ties
-            best_d[s:s + step] = d[np.arange(len(k)), k]
-            best_id[s:s + step] = t_id[k]
-            has[s:s + step] = True
+        best_d, which = _nearest(q_lat, q_lon, t_lat, t_lon)
+        best_id, has = t_id[which], np.ones(n, dtype=bool)
     # Distance from each query to the edge of its 3x3 block of cells.
     lat_lo, lat_hi = (ci - 1) * side - 90.0, (ci + 2) * side - 90.0
     lon_lo, lon_hi = (cj - 1) * side - 180.0, (cj + 2) * side - 180.0
@@ -160,10 +209,19 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
     spark = queries.sparkSession
     checkpoint_root(spark)
     q = queries.withColumn("_qid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    located = F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()
-    pending = q.filter(located).select("_qid", F.col(q_lat).alias("qlat"), F.col(q_lon).alias("qlon"))
-    t = targets.filter(F.col(t_lat).isNotNull() & F.col(t_lon).isNotNull()).select(
-        F.col(t_id).cast("long").alias("tid"), F.col(t_lat).alias("tlat"), F.col(t_lon).alias("tlon"))
+
+    def located(lat, lon):
+        both = F.col(lat).cast("double") + F.col(lon).cast("double")
+        return both.isNotNull() & ~F.isnan(both)
+
+    def turned(lon):
+        lon = F.col(lon).cast("double")
+        return F.when(F.abs(lon) <= 180, lon).otherwise(F.pmod(lon + 180, F.lit(360.0)) - 180)
+
+    pending = q.filter(located(q_lat, q_lon)).select("_qid", F.col(q_lat).alias("qlat"), turned(q_lon).alias("qlon"))
+    # Of targets at one spot only the lowest id can be an answer.
+    t = written(targets.filter(located(t_lat, t_lon)).groupBy(F.col(t_lat).alias("tlat"), turned(t_lon).alias("tlon"))
+                .agg(F.min(F.col(t_id).cast("long")).alias("tid")), "targets")
     n_pending = pending.count()
     n_targets = t.count()
     min_groups = max(1, spark.sparkContext.defaultParallelism) * 4
@@ -175,7 +233,11 @@ def nearest_points(queries: DataFrame, q_lat: str, q_lon: str, targets: DataFram
     while True:
         cells = (pending.withColumn("ci", F.floor((F.col("qlat") + 90.0) / side).cast("long"))
                         .withColumn("cj", F.floor((F.col("qlon") + 180.0) / side).cast("long")))
-        spread = (t.withColumn("_o", F.explode(offsets))
+        # Targets near the 180th meridian also stand beyond its other side.
+        around = (t.withColumn("_turn", F.explode(F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0))))
+                   .withColumn("tlon", F.col("tlon") + F.col("_turn")).drop("_turn")
+                   .filter(F.abs("tlon") <= 180 + 2 * side))
+        spread = (around.withColumn("_o", F.explode(offsets))
                    .withColumn("ci", F.floor((F.col("tlat") + 90.0) / side).cast("long") + F.col("_o.a"))
                    .withColumn("cj", F.floor((F.col("tlon") + 180.0) / side).cast("long") + F.col("_o.b"))
                    .drop("_o"))

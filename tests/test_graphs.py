@@ -96,6 +96,20 @@ def test_nearest_matches_brute_force(spark):
         assert abs(got[k][1] - best[0]) < 1e-6
 
 
+def test_nearest_across_the_180th_meridian_and_at_one_spot(spark):
+    rnd = random.Random(3)
+    targets = [(i, rnd.uniform(-1, 1), rnd.choice([-1, 1]) * rnd.uniform(179.9, 180)) for i in range(300)]
+    targets += [(1000 + i, 0.5, 179.5) for i in range(200)] + [(5000, float("nan"), 3.0), (5001, None, 3.0)]
+    queries = [(i, rnd.uniform(-1, 1), rnd.choice([-1, 1]) * rnd.uniform(179.4, 180)) for i in range(150)]
+    q = spark.createDataFrame(queries + [(900, float("nan"), 1.0)], "k long, lat double, lon double")
+    t = spark.createDataFrame(targets, "ID long, lat double, lon double")
+    got = {r.k: (r.ID, r.distance_m) for r in nearest_points(q, "lat", "lon", t, "ID", "lat", "lon").collect()}
+    assert got.pop(900) == (None, None) and len(got) == len(queries)
+    for k, lat, lon in queries:
+        best = min((haversine_py(lat, lon, tl, tn), tid) for tid, tl, tn in targets[:500])
+        assert got[k][0] == best[1] and abs(got[k][1] - best[0]) < 1e-6
+
+
 def test_nearest_splits_dense_cells(spark):
     """Cells above the group limits are split on both sides; answers stay exact."""
     rnd = random.Random(11)
