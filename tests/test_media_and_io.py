@@ -100,6 +100,15 @@ def test_species_list_written_with_seven_columns(spark, small, scratch):
     assert spark.read.parquet(path).columns == Q.SPECIES_KEYS
 
 
+def test_merged_and_field_tables_are_published(spark, small, scratch):
+    for name, query in (("ocurrencias", Q.unified_occurrences), ("campo", Q.field_records)):
+        table = query(spark, small)
+        paths = T.publish_table(table, [(os.path.join(scratch, place), name) for place in ("one", "two")])
+        for path in paths:
+            back = spark.read.parquet(path)
+            assert back.columns == table.columns and back.count() == table.count() > 0
+
+
 def test_review_queue_written_in_two_parts(spark, small, scratch):
     queue, rest = Q.write_review_queue(spark, small, scratch)
     total = Q.flag_frequencies(spark, small).agg(F.sum("n")).first()[0]
