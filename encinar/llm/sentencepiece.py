@@ -1,13 +1,16 @@
-"""SentencePiece encoding with one Viterbi search for words that share a beginning.
+"""SentencePiece encoding of each distinct word, by the method of the model's type.
 
-The best pieces of a word depend only on the word, and the best score at a
-position only on what stands before it. So each batch encodes its distinct new
-words in sorted order, which walks the trie of these words depth-first: scores
+The pieces of a word depend only on the word, so each batch encodes its
+distinct new words. The scores of a BPE model are merge ranks: neighbouring
+pieces are joined in their order. Those of a unigram model are summed, and one
+Viterbi search serves words that share a beginning: the best score at a
+position depends only on what stands before it, so in sorted order the scores
 of the beginning shared with the word before stay as they are.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass
 
@@ -16,6 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from encinar.llm.text_batches import add_text_columns
 
@@ -35,11 +39,15 @@ class PieceModel:
     unknown_score: float
     longest: int
     spellings: list[bytes]
+    merges: bool  # scores are merge ranks (BPE), not to be summed (unigram)
 
 
 def load_pieces(path: str) -> PieceModel:
-    """Read a model whose pieces never hold a space after another character."""
+    """Read a BPE or unigram model whose pieces never hold a space after another character."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    kind = ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+    if kind not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+        raise ValueError("neither a BPE nor a unigram model")
     scores, byte_ids, spellings = {}, [-1] * 256, []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
@@ -56,11 +64,44 @@ def load_pieces(path: str) -> PieceModel:
     if any(MARK in p.lstrip(MARK) for p in scores):
         raise ValueError("a piece of this model spans words")
     return PieceModel(scores, byte_ids, model.unk_id(), min(s for s, _ in scores.values()) - 10,
-                      max(map(len, scores)), spellings)
+                      max(map(len, scores)), spellings, kind == TrainerSpec.BPE)
 
 
 def encode_words(model: PieceModel, words: list[str]) -> list[list[int]]:
     """Piece ids of each word, its mark put before it. ``words`` must be sorted."""
+    return [_merge(model, MARK + w) for w in words] if model.merges else _search(model, words)
+
+
+def _merge(model: PieceModel, word: str) -> list[int]:
+    """Join the neighbours that make the best-ranked piece, the first of equals, until none make one."""
+    known, size = model.scores, len(word)
+    parts = list(word)  # a joined piece stands at its first character; the places it took over are empty
+    before, after = list(range(-1, size)), list(range(1, size + 1))
+    joins = [(-known[pair][0], i, pair) for i in range(size - 1) if (pair := word[i:i + 2]) in known]
+    heapq.heapify(joins)
+    while joins:
+        _, i, joined = heapq.heappop(joins)
+        taken = after[i]
+        if not parts[i] or taken == size or parts[i] + parts[taken] != joined:
+            continue  # one of the two has been joined to another since
+        parts[i], parts[taken] = joined, ""
+        right, left = after[taken], before[i]
+        after[i], before[right] = right, i
+        if right < size and (pair := joined + parts[right]) in known:
+            heapq.heappush(joins, (-known[pair][0], i, pair))
+        if left >= 0 and (pair := parts[left] + joined) in known:
+            heapq.heappush(joins, (-known[pair][0], left, pair))
+    ids = []
+    for part in filter(None, parts):
+        if part in known:
+            ids.append(known[part][1])
+        else:
+            ids.extend(_spell(model, part))
+    return ids
+
+
+def _search(model: PieceModel, words: list[str]) -> list[list[int]]:
+    """Piece ids with the greatest sum of scores."""
     known, longest, spare = model.scores, model.longest, model.unknown_score
     best, back = [0.0], [(0, -1)]  # for each position: score of the best pieces up to it; the last piece
     before, out = "", []
@@ -148,11 +189,10 @@ class _Encoder:
 
 def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids",
                  keep: list[str] | None = None) -> DataFrame:
-    """Add the piece ids of every whole text, those with the greatest sum of scores.
+    """Add the piece ids of every whole text, as the model's own library gives them.
 
-    This is what the model's own library gives for unigram models. A NULL
-    text has NULL ids, an empty one none. Characters that are no piece are
-    spelled in byte pieces, or are the unknown piece if the model has none.
+    A NULL text has NULL ids, an empty one none. Characters that are no piece
+    are spelled in byte pieces, or are the unknown piece if the model has none.
     An input column named like ``ids`` is replaced.
     """
     output = StructType([StructField(ids, ArrayType(IntegerType()))])

@@ -139,26 +139,32 @@ def test_fuller_buckets_link_the_same_groups(spark, distance):
     assert components([(r.a, r.b) for r in links]) == components(near)
 
 
-def test_pieces_restore_texts_and_match_the_unigram_search(spark):
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+def test_pieces_restore_texts_and_are_those_of_the_model(spark, scratch, kind):
+    import sentencepiece as library
+    from sentencepiece import sentencepiece_model_pb2
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    if kind == "UNIGRAM":  # the same pieces, searched as a unigram model
+        proto = sentencepiece_model_pb2.ModelProto()
+        with open(path, "rb") as file:
+            proto.ParseFromString(file.read())
+        proto.trainer_spec.model_type = 1
+        path = os.path.join(scratch, "unigram.model")
+        with open(path, "wb") as file:
+            file.write(proto.SerializeToString())
     model = sentencepiece.load_pieces(path)
     rows = ODD + ["Hello world  again", " lead", "Ünïcode straße déjà vu 12345"]
     coded = sentencepiece.encode_texts(texts(spark, rows), model)
     found = sentencepiece.decode_pieces(coded, model).orderBy("doc_id").collect()
     assert [r.decoded for r in found] == [t and t.replace("▁", " ") for t in rows]
 
-    import sentencepiece as library
-    from sentencepiece import sentencepiece_model_pb2
-    proto = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as file:
-        proto.ParseFromString(file.read())
-    proto.trainer_spec.model_type = 1  # the same pieces, searched as a unigram model
-    unigram = library.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    theirs = library.SentencePieceProcessor(model_file=path)
     score = {i: s for s, i in model.scores.values()}
     for row in found:
-        if row.text is not None:
-            ours, theirs = (sum(score.get(i, 0) for i in ids) for ids in (row.piece_ids, unigram.encode(row.text)))
-            assert ours == theirs
+        if row.text is not None and kind == "BPE":
+            assert row.piece_ids == theirs.encode(row.text)
+        elif row.text is not None:
+            assert sum(score.get(i, 0) for i in row.piece_ids) == sum(score.get(i, 0) for i in theirs.encode(row.text))
 
 
 def test_nearest_vectors_match_brute_force_for_one_partition(spark):
