@@ -8,6 +8,7 @@ dimension after the other until all of them hold at once (Deming and Stephan,
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,41 +91,28 @@ def add_topics(documents: DataFrame, model: TopicModel, text: str = "text",
                             StructType([StructField("topic", IntegerType()), StructField("n_tokens", LongType())]), keep)
 
 
-def tempered_shares(cells: DataFrame, dimension: str, exponent: float) -> DataFrame:
-    """Target shares (``dimension, share``): the present ones raised to ``exponent`` and scaled to 1."""
-    totals = cells.groupBy(dimension).agg(F.pow(F.sum("_tokens"), F.lit(exponent)).alias("share"), F.lit(1).alias("_one"))
-    whole = totals.groupBy("_one").agg(F.sum("share").alias("_all"))
-    return totals.join(whole, "_one").select(dimension, (F.col("share") / F.col("_all")).alias("share"))
+def _off_target(weights: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray]) -> list[np.ndarray]:
+    """How far each value's weight is from its goal, as a share of the goal."""
+    return [np.where(g > 0, np.bincount(c, weights, len(g)) / np.where(g > 0, g, 1) - 1, 0) for c, g in zip(codes, goals)]
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 10) -> DataFrame:
-    """Scale ``_weight`` of the cells until every dimension has its target shares.
+def rake(tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], tolerance: float = 0.005) -> np.ndarray:
+    """Scale the tokens of cells until every dimension has its goals.
 
-    ``targets`` maps a dimension to its ``share`` per value; values without
-    one end at weight 0. It stops when no factor of a round is further than
-    ``tolerance`` from 1. Targets that contradict each other never get there;
-    then the weights of the last round stand.
+    ``codes`` has each cell's value in every dimension, ``goals`` the weight
+    of each value. It ends when no value is further than ``tolerance`` from
+    its goal, or when 100 more rounds bring the worst hardly closer, as
+    happens with goals that contradict each other.
     """
-    state = cells.withColumn("_weight", F.col("_tokens").cast("double"))
-    for dimension, target in targets.items():
-        goal = target.select(dimension, F.col("share").alias(f"_goal{dimension}"))
-        state = state.join(goal, dimension, "left").fillna(0.0, f"_goal{dimension}")
-    state = written(state, "cells")
-    for _ in range(max_rounds):
-        state = state.withColumn("_moved", F.lit(0.0))
-        for dimension in targets:
-            sums = state.groupBy(dimension).agg(F.sum("_weight").alias("_sum"))
-            factor = F.when(F.col("_sum") > 0, F.col(f"_goal{dimension}") / F.col("_sum")).otherwise(0.0)
-            state = state.join(sums, dimension).withColumns({
-                "_weight": F.col("_weight") * factor,
-                "_moved": F.when(F.col("_weight") > 0, F.greatest("_moved", F.abs(factor - 1))).otherwise(F.col("_moved")),
-            }).drop("_sum")
-        state = written(state, "cells")
-        moved = state.agg(F.max("_moved")).first()[0]
-        state = state.drop("_moved")
-        if moved is None or moved < tolerance:
+    weights, errors = tokens.astype(float), []
+    while len(weights):
+        for code, goal in zip(codes, goals):
+            sums = np.bincount(code, weights, len(goal))
+            weights = weights * (goal / np.where(sums > 0, sums, 1))[code]
+        errors.append(max(np.abs(e).max() for e in _off_target(weights, codes, goals)))
+        if errors[-1] < tolerance or len(errors) > 100 and errors[-1] > 0.99 * errors[-101]:
             break
-    return state
+    return weights
 
 
 def mix_documents(documents: DataFrame, id_col: str = "doc_id",
@@ -139,22 +127,38 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
     to rare ones, is kept whole and falls short by the rest. A document's
     draw depends on its id alone: copies of an id share their fate, and a
     larger share keeps all that a smaller one kept. NULL in a dimension is a
-    value of its own. Cells without a token keep all their documents. Input
-    columns with these names are replaced.
+    value of its own. Cells without a token keep all their documents. A warning
+    names targets that cannot be met. The cells, not the documents, have to fit
+    in the driver's memory. Input columns with these names are replaced.
     """
+    def value(dimension):
+        return F.coalesce(F.concat(F.lit("="), F.col(dimension).cast("string")), F.lit(""))
+
     keys = [f"_{d}" for d in dimensions]
-    keyed = documents.drop("probability", "sampled").withColumns(
-        {k: F.coalesce(F.concat(F.lit("="), F.col(d).cast("string")), F.lit("")) for k, d in zip(keys, dimensions)})
-    cells = keyed.groupBy(*keys).agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("_tokens"))
-    cells = written(cells, "cells")
-    goals = {f"_{d}": t.select(F.concat(F.lit("="), F.col(d).cast("string")).alias(f"_{d}"), "share")
-             for d, t in (targets or {}).items()}
-    weights = rake(cells, {k: goals.get(k) or tempered_shares(cells, k, exponent) for k in keys})
-    tokens_of_all, wanted = weights.agg(F.sum("_tokens"), F.sum("_weight")).first()
-    scale = share * tokens_of_all / wanted if wanted else 0.0
-    chance = F.when(F.col("_tokens") > 0, F.least(F.lit(1.0), scale * F.col("_weight") / F.col("_tokens"))).otherwise(1.0)
+    keyed = documents.drop("probability", "sampled").withColumns({k: value(d) for k, d in zip(keys, dimensions)})
+    cells = keyed.groupBy(*keys).agg(F.sum(tokens).alias("_tokens")).filter("_tokens > 0").toArrow()
+    sizes = cells["_tokens"].to_numpy().astype(float)
+    names, codes, goals, missing = [], [], [], []
+    for key, dimension in zip(keys, dimensions):
+        found, code = np.unique(np.array(cells[key].to_pylist(), object), return_inverse=True)
+        if targets and dimension in targets:
+            given = dict(targets[dimension].select(value(dimension), F.col("share").cast("double")).collect())
+            goal = np.array([given.get(v) or 0.0 for v in found])
+            missing += [f"{dimension}{v}" for v in given.keys() - set(found) if given[v]]
+        else:
+            goal = np.bincount(code, sizes, len(found)) ** exponent
+        names.append([f"{dimension}{v}" for v in found])
+        codes.append(code)
+        goals.append(goal / (goal.sum() or 1.0) * sizes.sum())
+    weights = rake(sizes, codes, goals)
+    ratio = share * weights / sizes
+    chance = np.minimum(ratio, 1.0)
+    unmet = [f"{n} ({e:+.1%})" for name, off in zip(names, _off_target(weights, codes, goals))
+             for n, e in zip(name, off) if abs(e) >= 0.005] + [f"{n} (no tokens)" for n in sorted(missing)]
+    if unmet:
+        warnings.warn(f"{len(unmet)} target weights cannot be met: {', '.join(unmet[:20])}", stacklevel=2)
+    chances = documents.sparkSession.createDataFrame(pa.table({**{k: cells[k] for k in keys}, "probability": chance}))
     # Its size is known, so Spark sends it to the documents while it is small.
-    chances = written(weights.select(*keys, chance.alias("probability")), "chances")
-    drawn = keyed.join(chances, keys).drop(*keys)
+    drawn = keyed.join(written(chances, "chances"), keys, "left").drop(*keys).fillna(1.0, "probability")
     uniform = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mixing")), 11) / F.lit(float(1 << 53))
     return drawn.withColumn("sampled", uniform < F.col("probability"))

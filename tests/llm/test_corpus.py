@@ -4,6 +4,7 @@ import io
 import os
 import random
 import re
+import warnings
 from collections import Counter
 
 import numpy as np
@@ -236,3 +237,23 @@ def test_raked_weights_meet_their_targets(spark):
         assert all(abs(want[k] / sum(want.values()) - goal[k]) < 0.01 for k in have)
     empty = spark.createDataFrame([], documents.schema)
     assert mixing.mix_documents(empty, dimensions=("source", "lang")).count() == 0
+
+
+def test_raking_goes_on_until_targets_are_met_and_reports_others(spark):
+    # Every source is nearly all in one language, so each round moves little.
+    rows = [(0, "a", "x", 9990), (1, "a", "y", 10), (2, "b", "x", 10), (3, "b", "y", 9990), (4, "c", "y", 100)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+
+    def shares(**goals):
+        targets = {d: spark.createDataFrame(list(g.items()), f"{d} string, share double") for d, g in goals.items()}
+        found = mixing.mix_documents(documents, dimensions=("source", "lang"), share=0.01, targets=targets).collect()
+        whole = sum(r.n_tokens * r.probability for r in found)
+        return {v: sum(r.n_tokens * r.probability for r in found if v in (r.source, r.lang)) / whole for v in "abcxy"}
+
+    met = {"source": {"a": 0.55, "b": 0.445, "c": 0.005}, "lang": {"x": 0.5, "y": 0.5}}
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", ".*cannot be met")
+        found = shares(**met)
+    assert all(abs(found[v] / s - 1) < 0.01 for goal in met.values() for v, s in goal.items())
+    with pytest.warns(UserWarning, match="cannot be met"):  # all of c is in y
+        shares(source={"a": 0.1, "b": 0.1, "c": 0.8}, lang={"x": 0.5, "y": 0.5})
