@@ -96,23 +96,25 @@ def _off_target(weights: np.ndarray, codes: list[np.ndarray], goals: list[np.nda
     return [np.where(g > 0, np.bincount(c, weights, len(g)) / np.where(g > 0, g, 1) - 1, 0) for c, g in zip(codes, goals)]
 
 
-def rake(tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], tolerance: float = 0.005) -> np.ndarray:
-    """Scale the tokens of cells until every dimension has its goals.
+def rake(tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], most: float = np.inf,
+         tolerance: float = 0.005) -> tuple[np.ndarray, bool]:
+    """Scale the tokens of cells, each at ``most`` so many times, until every dimension has its goals.
 
     ``codes`` has each cell's value in every dimension, ``goals`` the weight
-    of each value. It ends when no value is further than ``tolerance`` from
+    of each value. Returns the weights and whether they meet the goals. It ends when no value is further than ``tolerance`` from
     its goal, or when 100 more rounds bring the worst hardly closer, as
     happens with goals that contradict each other.
     """
-    weights, errors = tokens.astype(float), []
+    weights, factors, errors = tokens, np.ones(len(tokens)), []
     while len(weights):
         for code, goal in zip(codes, goals):
             sums = np.bincount(code, weights, len(goal))
-            weights = weights * (goal / np.where(sums > 0, sums, 1))[code]
+            factors = factors * (goal / np.where(sums > 0, sums, 1))[code]
+            weights = tokens * np.minimum(factors, most)
         errors.append(max(np.abs(e).max() for e in _off_target(weights, codes, goals)))
         if errors[-1] < tolerance or len(errors) > 100 and errors[-1] > 0.99 * errors[-101]:
-            break
-    return weights
+            return weights, errors[-1] < tolerance
+    return weights, True
 
 
 def mix_documents(documents: DataFrame, id_col: str = "doc_id",
@@ -122,9 +124,9 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
     """Add the sampling ``probability`` and the decision ``sampled`` to every document.
 
     Without ``targets``, each dimension's present token shares are tempered by
-    ``exponent``, which lifts small sources. The draw is to keep the ``share``
-    of all tokens. A cell of which more is wanted than there is, which happens
-    to rare ones, is kept whole and falls short by the rest. A document's
+    ``exponent``, which lifts small sources. The draw keeps the ``share`` of
+    all tokens, or less if the targets want more of something rare than there
+    is. A cell that is kept whole leaves the rest to others. A document's
     draw depends on its id alone: copies of an id share their fate, and a
     larger share keeps all that a smaller one kept. NULL in a dimension is a
     value of its own. Cells without a token keep all their documents. A warning
@@ -150,13 +152,23 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
         names.append([f"{dimension}{v}" for v in found])
         codes.append(code)
         goals.append(goal / (goal.sum() or 1.0) * sizes.sum())
-    weights = rake(sizes, codes, goals)
-    ratio = share * weights / sizes
-    chance = np.minimum(ratio, 1.0)
+    weights, met = rake(sizes, codes, goals)
     unmet = [f"{n} ({e:+.1%})" for name, off in zip(names, _off_target(weights, codes, goals))
              for n, e in zip(name, off) if abs(e) >= 0.005] + [f"{n} (no tokens)" for n in sorted(missing)]
     if unmet:
         warnings.warn(f"{len(unmet)} target weights cannot be met: {', '.join(unmet[:20])}", stacklevel=2)
+    if not met:
+        goals = [np.bincount(c, weights, len(g)) for c, g in zip(codes, goals)]
+    # No value can give more tokens than it has.
+    share = min([share, *(np.min(np.bincount(c, sizes, len(g))[g > 0] / g[g > 0], initial=share)
+                          for c, g in zip(codes, goals))])
+    while share * np.max(weights / sizes, initial=0.0) > 1:
+        bounded, met = rake(sizes, codes, goals, 1 / share)
+        if met:
+            weights = bounded
+            break
+        share *= 0.95
+    chance = np.minimum(share * weights / sizes, 1.0)
     chances = documents.sparkSession.createDataFrame(pa.table({**{k: cells[k] for k in keys}, "probability": chance}))
     # Its size is known, so Spark sends it to the documents while it is small.
     drawn = keyed.join(written(chances, "chances"), keys, "left").drop(*keys).fillna(1.0, "probability")

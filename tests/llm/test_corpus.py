@@ -257,3 +257,19 @@ def test_raking_goes_on_until_targets_are_met_and_reports_others(spark):
     assert all(abs(found[v] / s - 1) < 0.01 for goal in met.values() for v, s in goal.items())
     with pytest.warns(UserWarning, match="cannot be met"):  # all of c is in y
         shares(source={"a": 0.1, "b": 0.1, "c": 0.8}, lang={"x": 0.5, "y": 0.5})
+
+
+@pytest.mark.parametrize("share", [0.6, 0.95])
+def test_rare_values_get_their_target_weights(spark, share):
+    rows = [(0, "a", "x", 9000), (1, "a", "y", 900), (2, "b", "x", 500), (3, "b", "y", 20), (4, "c", "x", 30), (5, "c", "y", 70)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+    found = mixing.mix_documents(documents, dimensions=("source", "lang"), share=share).collect()
+    whole = sum(r.n_tokens * r.probability for r in found)
+    assert max(r.probability for r in found) <= 1 and whole <= 1.01 * share * 10520
+    for dimension in ("source", "lang"):
+        have, want = Counter(), Counter()
+        for r in found:
+            have[r[dimension]] += r.n_tokens
+            want[r[dimension]] += r.n_tokens * r.probability
+        goal = {k: v ** 0.85 / sum(x ** 0.85 for x in have.values()) for k, v in have.items()}
+        assert all(abs(want[k] / whole / goal[k] - 1) < 0.011 for k in have)
