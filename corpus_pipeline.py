@@ -18,7 +18,7 @@ from encinar.llm.quality import fit_quality, judge_quality
 from encinar.llm.queries import PIECE_MODEL, held_out
 from encinar.llm.sentencepiece import encode_texts, load_pieces
 from encinar.llm.simhash import near_duplicate_groups
-from encinar.session import checkpoint_root
+from encinar.session import checkpoint_root, written
 from encinar.sources.tables import read_table
 
 
@@ -35,9 +35,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Ids can be NULL or repeated, so rows are numbered; the numbers are written
+    because Spark may number rows anew each time it reads them.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("_key"), "text"), "_key")
+    first = groups.filter("_key = component_id").select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

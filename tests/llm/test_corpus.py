@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from encinar.llm import language_id, mixing, neighbours, preferences, quality, sentencepiece, simhash, toxicity, url_filter, warc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,6 +120,15 @@ def test_near_copies_match_all_pairs(spark):
     assert [r.component_id for r in found] == group
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, ["tha", "ing", "er", "ou", "st"]) for _ in range(3))
+    rows = [(None, a), (None, a), (7, b), (7, b), (None, b), (9, c), (7, c), (None, c)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (7, b), (7, c)])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_fuller_buckets_link_the_same_groups(spark, distance):
     rng = random.Random(distance)
