@@ -17,6 +17,7 @@ from encinar.llm.simhash import near_duplicate_groups
 from encinar.llm.toxicity import fit_toxicity, score_toxicity
 from encinar.llm.url_filter import judge_urls
 from encinar.llm.warc import link_revisits, read_archives, write_archives
+from encinar.llm.whitening import fit_whitening, whiten_vectors, whole_vectors
 from encinar.session import checkpoint_root
 from encinar.sources.tables import read_table
 
@@ -110,3 +111,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, HOST_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every vector."""
+    vectors = whole_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    return whiten_vectors(vectors, fit_whitening(vectors), "vec_id")
