@@ -12,6 +12,7 @@ from encinar.llm.language_id import fit_languages, identify_languages
 from encinar.llm.mixing import add_topics, fit_topics, mix_documents
 from encinar.llm.neighbours import fit_router, nearest_vectors, usable_vectors
 from encinar.llm.quality import COUNTS, fit_quality, judge_quality
+from encinar.llm.repeated_text import remove_repeats
 from encinar.llm.sentencepiece import decode_pieces, encode_texts, load_pieces
 from encinar.llm.simhash import near_duplicate_groups
 from encinar.llm.toxicity import fit_toxicity, score_toxicity
@@ -117,3 +118,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The first 16 whitened coordinates of every vector."""
     vectors = whole_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
     return whiten_vectors(vectors, fit_whitening(vectors), "vec_id")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that stand elsewhere too."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
