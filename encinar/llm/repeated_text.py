@@ -4,8 +4,8 @@ Lee et al. ("Deduplicating training data makes language models better", ACL
 2022) remove every string of some length that occurs twice, found in one
 suffix array of the whole corpus. Here the corpus is dealt to many suffix
 arrays, so that all places of a string are in the same one: every string of
-``length`` bytes has an anchor, the substring of half that length with the
-smallest hash, and goes where its anchor goes (Schleimer et al., "Winnowing",
+``length`` bytes has an anchor, the substring of a third of that length
+with the smallest hash, and goes where its anchor goes (Schleimer et al., "Winnowing",
 SIGMOD 2003). Strings in a row with one anchor travel as one run. Runs whose
 anchor occurs once hold nothing repeated and stay at home.
 """
@@ -29,7 +29,7 @@ from encinar.session import written
 _PIECE = 1 << 21
 _PLACE_BITS = np.uint64(22)
 # Bytes of runs for one suffix array, and runs of one anchor beyond which it is split up.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 CROWD = 4_000
 # What may be sent whole to every task.
 _ROWS, _WEIGHT = 1_000_000, 4_000_000
@@ -72,7 +72,7 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for block in whole_text_blocks(batch, "text"):
                 data, offsets = text_bytes(block.column("text"))
-                for first, strings, anchor, content in anchored_runs(data, offsets, length, length // 2):
+                for first, strings, anchor, content in anchored_runs(data, offsets, length, length // 3):
                     row = np.searchsorted(offsets, first, "right") - 1
                     yield pa.RecordBatch.from_arrays(
                         [block.column("_text").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(strings),
@@ -182,13 +182,15 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     ``texts`` has a row per document: ``_text`` (a digest of the text) and
     ``text``. Texts without such a string are left out.
     """
-    runs = written(_runs(texts, length), "runs")
-    # All runs of an anchor are equal, or a suffix array has to tell what they share.
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), (F.min("content") != F.max("content")).alias("mixed"))
-    shared = bounded_broadcast(shared.filter("_n > 1").drop("_n"), _ROWS)
-    runs = written(runs.join(shared, "anchor").groupBy("_text", "start", "strings", "anchor", "content", "mixed")
+    # Runs are found twice, which costs less than keeping those of all texts.
+    runs = _runs(texts, length)
+    shared = bounded_broadcast(runs.groupBy("anchor").count().filter(F.col("count") > 1).select("anchor"))
+    runs = written(runs.join(shared, "anchor", "left_semi").groupBy("_text", "start", "strings", "anchor", "content")
                    .agg(F.count(F.lit(1)).alias("copies")), "shared-runs")
-    mixed = runs.filter("mixed").groupBy("anchor", "content").agg(
+    # All runs of an anchor are equal, or a suffix array has to tell what they share.
+    differ = bounded_broadcast(runs.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("_differ"))
+                               .filter("_differ").select("anchor"))
+    mixed = runs.join(differ, "anchor", "left_semi").groupBy("anchor", "content").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("_text", "start", "strings")).alias("_at"))
     mixed = written(mixed.select("anchor", "content", "copies", "_at.*"), "mixed-runs")
     crowds = bounded_broadcast(mixed.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), _ROWS)
@@ -197,9 +199,9 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     found = _sort_shards(cut.join(crowds, "anchor", "left_anti"), length, size // SHARD_BYTES + 1) \
         .unionByName(_split_crowds(cut.join(crowds, "anchor", "left_semi"), length))
     found = bounded_broadcast(found.filter(F.size("spans") > 0), _ROWS, F.size("spans"), _WEIGHT)
-    part = runs.filter("mixed").join(found, ["anchor", "content"]).select("_text", "start", F.explode("spans").alias("_s"))
+    part = runs.join(found, ["anchor", "content"]).select("_text", "start", F.explode("spans").alias("_s"))
     places = part.select("_text", (F.col("start") + F.col("_s.from")).alias("from"), (F.col("start") + F.col("_s.to")).alias("to"))
-    places = places.unionByName(runs.filter("NOT mixed").select("_text", F.col("start").alias("from"),
+    places = places.unionByName(runs.join(differ, "anchor", "left_anti").select("_text", F.col("start").alias("from"),
                                                                 (F.col("start") + F.col("strings")).alias("to")))
     covered = F.struct("from", (F.col("to") + (length - 1)).alias("to"))
     return _merge_spans(places.groupBy("_text").agg(F.collect_list(covered).alias("removed")))
