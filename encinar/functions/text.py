@@ -6,6 +6,10 @@ native expression engine.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -110,3 +114,24 @@ def utc_date(ts) -> Column:
 def day_start_utc(d) -> Column:
     """Midnight UTC at the start of a date, as seconds since the epoch."""
     return F.unix_date(_col(d)).cast("long") * 86400
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Letters that decompose into a base letter and marks, and their base letters."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0xD800)]
+    pairs = [(c, d[0]) for c, d in pairs if len(d) > 1 and all(unicodedata.category(m) == "Mn" for m in d[1:])]
+    return "".join(c for c, _ in pairs), "".join(d for _, d in pairs)
+
+
+def match_key(c) -> Column:
+    """Text to compare names by: no case, no accents (composed or not), single blanks; empty is NULL."""
+    accented, plain = _accented_letters()
+    bare = F.regexp_replace(F.translate(F.lower(_col(c)), accented, plain), r"\p{Mn}+", "")
+    return clean_text(F.regexp_replace(bare, r"[\s\p{Z}]+", " "))
+
+
+@F.pandas_udf(StringType())
+def compose_accents(texts: pd.Series) -> pd.Series:
+    """Letters and their accents as single characters. Runs in Python: use it on distinct texts."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

@@ -55,6 +55,8 @@ def preferred_by_key(taxa: DataFrame, key: str) -> DataFrame:
     The taxonomy sheet is a small dimension, so the window is cheap.
     """
     order = [status_rank("status"), to_number("ID_SP").asc_nulls_last(), F.col("ID_SP").asc_nulls_last()]
+    # Rows that are still tied differ elsewhere; their other columns make the choice the same in every run.
+    order += [F.col(c).asc_nulls_last() for c in sorted(taxa.columns) if c not in ("ID_SP", key)]
     w = Window.partitionBy(key).orderBy(*order)
     return (taxa.filter(F.col(key).isNotNull())
             .withColumn("_rank", F.row_number().over(w))

@@ -110,14 +110,16 @@ def _with_municipality(df: DataFrame, boundaries: DataFrame | None, lon: str, la
 
 def specimen_records(audit: DataFrame, boundaries: DataFrame | None, citations: DataFrame,
                      profile: TaxonProfile = OAK_PROFILE,
-                     index: DataFrame | None = None) -> DataFrame:
+                     index: DataFrame | None = None, municipality: bool = True) -> DataFrame:
     """Herbarium branch in the occurrence layout; municipality from the border layer.
 
     ``index`` may carry a ``municipality_index`` shared with other branches.
+    With ``municipality`` off, the lookup is left out and ``MUNICIPIO`` is NULL.
     """
     df = (audit.withColumn("LONGITUD", to_number("decimalLongitude"))
                .withColumn("LATITUD", to_number("decimalLatitude")))
-    df = _with_municipality(df, boundaries, "LONGITUD", "LATITUD", index)
+    df = (_with_municipality(df, boundaries, "LONGITUD", "LATITUD", index) if municipality
+          else df.withColumn("MUNICIPIO", F.lit(None).cast("string")))
     df = _with_citation(df, citations)
     return df.withColumns({
         **_taxon_columns(profile),
@@ -132,11 +134,14 @@ def specimen_records(audit: DataFrame, boundaries: DataFrame | None, citations:
 
 def literature_records(literature: DataFrame, taxa: DataFrame, grid: DataFrame,
                        citations: DataFrame, profile: TaxonProfile = OAK_PROFILE,
-                       grid_spec: GridSpec = DEFAULT_GRID, check: bool = True) -> DataFrame:
+                       grid_spec: GridSpec = DEFAULT_GRID, check: bool = True,
+                       elevation: bool = True) -> DataFrame:
     """Literature branch: rows with a longitude, accepted epithet preferred, grid elevation.
 
     The tolerance groups rows by the joined taxon id without skipping NULL
     elevations, so a group with one unknown elevation has no tolerance.
+    With ``elevation`` off, here and in the citizen branch, the grid is not
+    joined and neither elevation nor flag is added.
     """
     lit = text_columns(literature).filter(F.col("LONGITUD").isNotNull())
     lit = (lit.withColumn("epithet", F.coalesce("epiteto_aceptado", "specificEpithet"))
@@ -144,9 +149,10 @@ def literature_records(literature: DataFrame, taxa: DataFrame, grid: DataFrame,
               .withColumn("LATITUD", to_number("LATITUD")))
     j = join_taxonomy(lit, accepted_taxa(taxa), [("genero", "genero"), ("epithet", "specificEpithet")])
     j = with_limits(j).withColumn("ID_SP", F.col(TAX + "ID_SP"))
-    j = with_grid_value(j, grid, "LONGITUD", "LATITUD", grid_spec.origin_lon,
-                        grid_spec.origin_lat, grid_spec.step)
-    j = with_elevation_check(j, ["ID_SP"], skip_null=False) if check else j
+    if elevation:
+        j = with_grid_value(j, grid, "LONGITUD", "LATITUD", grid_spec.origin_lon,
+                            grid_spec.origin_lat, grid_spec.step)
+        j = with_elevation_check(j, ["ID_SP"], skip_null=False) if check else j
     j = _with_citation(j, citations)
     return j.withColumns({
         **_taxon_columns(profile),
@@ -169,25 +175,26 @@ def citizen_records(observations: DataFrame, taxa: DataFrame, grid: DataFrame,
                     boundaries: DataFrame | None, profile: TaxonProfile = OAK_PROFILE,
                     grid_spec: GridSpec = DEFAULT_GRID, latest: bool = True,
                     index: DataFrame | None = None, municipality: bool = True,
-                    check: bool = True) -> DataFrame:
+                    check: bool = True, elevation: bool = True) -> DataFrame:
     """Citizen branch over the current version of each observation.
 
     Names without an epithet are dropped; the tolerance groups rows by the
     parsed epithet, skipping unknown elevations. The municipality is looked
     up after the statistics, which do not need it, so the job that computes
     them skips the point-in-polygon test. With ``municipality`` off the
-    lookup is left out and ``MUNICIPIO`` is not added.
+    lookup is left out and ``MUNICIPIO`` is NULL.
     """
     obs = latest_versions(observations) if latest else observations
     obs = text_columns(obs)
     obs = name_parts(obs, "scientific_name", profile).filter(F.col("epithet").isNotNull())
-    obs = with_grid_value(obs, grid, "longitude", "latitude", grid_spec.origin_lon,
-                          grid_spec.origin_lat, grid_spec.step)
+    if elevation:
+        obs = with_grid_value(obs, grid, "longitude", "latitude", grid_spec.origin_lon,
+                              grid_spec.origin_lat, grid_spec.step)
     j = join_taxonomy(obs, accepted_taxa(taxa), [("genero", "genero"), ("epithet", "specificEpithet")])
     j = with_limits(j).withColumn("ID_SP", F.col(TAX + "ID_SP"))
-    j = with_elevation_check(j, ["epithet"]) if check else j
-    if municipality:
-        j = _with_municipality(j, boundaries, "longitude", "latitude", index)
+    j = with_elevation_check(j, ["epithet"]) if check and elevation else j
+    j = (_with_municipality(j, boundaries, "longitude", "latitude", index) if municipality
+         else j.withColumn("MUNICIPIO", F.lit(None).cast("string")))
     fecha = date_to_text("observed_on")
     citation = paste(F.lit(profile.citation_prefix), fecha, F.lit(profile.citation_middle),
                      F.col("url"), F.lit(profile.citation_suffix))

@@ -78,22 +78,26 @@ def species_flag_counts(spark: SparkSession, root: str) -> DataFrame:
 # Branches and the merged occurrence table
 # ---------------------------------------------------------------------------
 
-def _literature(s: Store, check: bool = True) -> DataFrame:
-    return B.literature_records(s.literature, s.taxa, s.elevation_cells, s.citations, check=check)
+def _literature(s: Store, check: bool = True, elevation: bool = True) -> DataFrame:
+    return B.literature_records(s.literature, s.taxa, s.elevation_cells, s.citations, check=check, elevation=elevation)
 
 
-def _citizen(s: Store, municipality: bool = True, check: bool = True) -> DataFrame:
+def _citizen(s: Store, municipality: bool = True, check: bool = True, elevation: bool = True) -> DataFrame:
     index = s.municipality_index() if municipality else None
     return B.citizen_records(s.observations, s.taxa, s.elevation_cells, s.boundaries,
-                             index=index, municipality=municipality, check=check)
+                             index=index, municipality=municipality, check=check, elevation=elevation)
 
 
-def _specimens(s: Store, check: bool = True) -> DataFrame:
-    return B.specimen_records(_audit(s, check), s.boundaries, s.citations, index=s.municipality_index())
+def _specimens(s: Store, check: bool = True, municipality: bool = True) -> DataFrame:
+    index = s.municipality_index() if municipality else None
+    return B.specimen_records(_audit(s, check), s.boundaries, s.citations, index=index, municipality=municipality)
 
 
-def _unified(s: Store) -> DataFrame:
-    return B.unified_occurrences([_specimens(s, check=False), _literature(s, check=False), _citizen(s, check=False)])
+def _unified(s: Store, municipality: bool = True) -> DataFrame:
+    """The merged table; without ``municipality`` it is for summaries that don't read ``MUNICIPIO``."""
+    return B.unified_occurrences([_specimens(s, check=False, municipality=municipality),
+                                  _literature(s, check=False, elevation=False),
+                                  _citizen(s, municipality, check=False, elevation=False)])
 
 
 def _preserved(s: Store) -> DataFrame:
@@ -154,7 +158,7 @@ def field_records(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _species_list(s: Store) -> DataFrame:
-    u = _unified(s)
+    u = _unified(s, municipality=False)
     counts = u.groupBy(*SPECIES_KEYS).agg(F.count(F.lit(1)).alias("NUM_REGISTROS"))
     counts = with_totals(counts, _total=F.sum("NUM_REGISTROS"))
     counts = counts.withColumn("perc", F.col("NUM_REGISTROS") * 100.0 / F.col("_total")).drop("_total")
@@ -279,7 +283,7 @@ def species_by_municipality(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_richness(spark: SparkSession, root: str) -> DataFrame:
     """Species richness and records per 0.1-degree cell of located occurrences."""
-    u = _unified(Store(spark, root)).filter(F.col("LONGITUD").isNotNull() & F.col("LATITUD").isNotNull())
+    u = _unified(Store(spark, root), municipality=False).filter(F.col("LONGITUD").isNotNull() & F.col("LATITUD").isNotNull())
     return (u.groupBy(F.floor(F.col("LONGITUD") * 10).cast("long").alias("cell_x"),
                       F.floor(F.col("LATITUD") * 10).cast("long").alias("cell_y"))
              .agg(F.count(F.lit(1)).alias("n_records"),
@@ -289,7 +293,7 @@ def grid_richness(spark: SparkSession, root: str) -> DataFrame:
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
     """Records, species and publications per source of the merged occurrences."""
-    u = _unified(Store(spark, root))
+    u = _unified(Store(spark, root), municipality=False)
     return u.groupBy("FUENTE").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("GENERO", "ESPECIE").alias("n_species"),
@@ -467,8 +471,10 @@ def duplicate_specimens(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_number_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue numbers shared by two or more distinct specimen ids."""
-    s = text_columns(Store(spark, root).specimens)
-    pairs = s.groupBy("catalogNumber", "gbifID").agg(
+    s = text_columns(Store(spark, root).specimens).filter(F.col("catalogNumber").isNotNull())
+    # Most numbers have one id; lists are built for the others only.
+    shared = s.groupBy("catalogNumber").agg(F.min("gbifID").alias("_a"), F.max("gbifID").alias("_b")).filter("_a < _b")
+    pairs = s.join(shared.select("catalogNumber"), "catalogNumber", "left_semi").groupBy("catalogNumber", "gbifID").agg(
         F.collect_set("ID_SP").alias("_sp"))
     g = pairs.groupBy("catalogNumber").agg(
         F.count(F.lit(1)).alias("n_ids"),
