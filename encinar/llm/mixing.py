@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from encinar.llm.text_batches import SubstringHashes, add_text_columns, word_spans
+from encinar.llm.text_batches import SubstringHashes, add_text_columns, text_bytes, whole_text_blocks, word_spans
 from encinar.session import written
 
 _BUCKETS = 256
@@ -60,10 +60,11 @@ def _centres(profiles: np.ndarray, count: int, rounds: int = 20) -> np.ndarray:
 
 def fit_topics(documents: DataFrame, text: str = "text", topics: int = 8, coarse: int = 8,
                max_rows: int = 2_000) -> TopicModel:
-    """Cluster the word profiles of at most ``max_rows`` texts, chosen by a hash of the text.
+    """Cluster the word profiles of all texts.
 
     Topics are clusters of what the coarse centres leave unexplained, so every
-    language can have every topic.
+    language can have every topic. The centres start from a clustering of at
+    most ``max_rows`` texts, chosen by a hash of the text.
     """
     rows = documents.filter(F.length(text) > 0).select(F.col(text).alias("_text"), F.xxhash64(text).alias("_order"))
     # Only hashes are sorted; texts are read once it is known which are needed.
@@ -77,6 +78,34 @@ def fit_topics(documents: DataFrame, text: str = "text", topics: int = 8, coarse
         return TopicModel(np.zeros((1, _BUCKETS)), np.zeros((1, _BUCKETS)))
     model = TopicModel(_centres(profiles, coarse), np.zeros((1, _BUCKETS)))
     model.topics = _centres(model.remainders(profiles), topics)
+    return refine_topics(documents, model, text)
+
+
+def refine_topics(documents: DataFrame, model: TopicModel, text: str = "text", rounds: int = 2) -> TopicModel:
+    """Move the centres to the middle of all documents that are nearest to them.
+
+    Every round is a pass over all texts, which are added up in their tasks.
+    """
+    for _ in range(rounds):
+        def run(batches, model=model):
+            sums = np.zeros((len(model.coarse) + len(model.topics), _BUCKETS))
+            for batch in batches:
+                for block in whole_text_blocks(batch, text):
+                    profiles, words = word_profiles(*text_bytes(block.column(text)))
+                    profiles = profiles[words > 0]
+                    np.add.at(sums, (profiles @ model.coarse.T).argmax(axis=1), profiles)
+                    np.add.at(sums, len(model.coarse) + model.assign(profiles), model.remainders(profiles))
+            yield pa.RecordBatch.from_pydict({"entry": np.arange(sums.size, dtype=np.int32), "value": sums.ravel()})
+
+        total = np.zeros((len(model.coarse) + len(model.topics)) * _BUCKETS)
+        found = documents.select(text).mapInArrow(run, "entry int, value double").groupBy("entry").agg(F.sum("value"))
+        for entry, value in found.collect():
+            total[entry] = value
+        total = total.reshape(-1, _BUCKETS)
+        size = np.linalg.norm(total, axis=1, keepdims=True)
+        # A centre without documents stays where it is.
+        centres = np.where(size > 1e-9, total / np.maximum(size, 1e-9), np.concatenate([model.coarse, model.topics]))
+        model = TopicModel(centres[:len(model.coarse)], centres[len(model.coarse):])
     return model
 
 
@@ -117,6 +146,19 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], m
     return weights, True
 
 
+def reachable_goals(goals: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:
+    """Lower goals that ask for more than a value has, and share out the rest among the others.
+
+    ``share`` times a goal is what is drawn of the ``sizes``.
+    """
+    most, full, out = sizes / share, np.zeros(len(goals), bool), goals
+    while ((out > most) & ~full).any():
+        full |= out > most
+        rest = np.where(full, 0, goals)
+        out = np.where(full, most, rest * ((goals.sum() - most[full].sum()) / (rest.sum() or 1.0)))
+    return out
+
+
 def mix_documents(documents: DataFrame, id_col: str = "doc_id",
                   dimensions: tuple[str, ...] = ("source", "lang", "topic"), tokens: str = "n_tokens",
                   exponent: float = 0.85, share: float = 0.6,
@@ -124,9 +166,11 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
     """Add the sampling ``probability`` and the decision ``sampled`` to every document.
 
     Without ``targets``, each dimension's present token shares are tempered by
-    ``exponent``, which lifts small sources. The draw keeps the ``share`` of
-    all tokens, or less if the targets want more of something rare than there
-    is. A cell that is kept whole leaves the rest to others. A document's
+    ``exponent``, which lifts small sources. A value too rare for its tempered
+    share is kept whole and the others share the rest, so the draw keeps the
+    ``share`` of all tokens. With ``targets`` it keeps less if they want more
+    of something rare than there is. A cell that is kept whole leaves the rest
+    to others. A document's
     draw depends on its id alone: copies of an id share their fate, and a
     larger share keeps all that a smaller one kept. NULL in a dimension is a
     value of its own. Cells without a token keep all their documents. A warning
@@ -149,9 +193,12 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
             missing += [f"{dimension}{v}" for v in given.keys() - set(found) if given[v]]
         else:
             goal = np.bincount(code, sizes, len(found)) ** exponent
+        goal = goal / (goal.sum() or 1.0) * sizes.sum()
+        if not (targets and dimension in targets):
+            goal = reachable_goals(goal, np.bincount(code, sizes, len(found)), share)
         names.append([f"{dimension}{v}" for v in found])
         codes.append(code)
-        goals.append(goal / (goal.sum() or 1.0) * sizes.sum())
+        goals.append(goal)
     weights, met = rake(sizes, codes, goals)
     unmet = [f"{n} ({e:+.1%})" for name, off in zip(names, _off_target(weights, codes, goals))
              for n, e in zip(name, off) if abs(e) >= 0.005] + [f"{n} (no tokens)" for n in sorted(missing)]
@@ -164,7 +211,8 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id",
                           for c, g in zip(codes, goals))])
     while share * np.max(weights / sizes, initial=0.0) > 1:
         bounded, met = rake(sizes, codes, goals, 1 / share)
-        if met:
+        # Tempered shares are no promise: what comes nearest to them will do.
+        if met or not targets:
             weights = bounded
             break
         share *= 0.95
