@@ -21,6 +21,8 @@ from encinar.llm.text_batches import SubstringHashes, add_text_columns, sums_per
 
 # Bytes of word beginnings that are terms, besides the whole word.
 BEGINNINGS = (4, 6)
+# Labelled texts that must hold a term before it can have weights.
+LEAST_TEXTS = 5
 
 
 def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +80,10 @@ def train(documents: list[tuple[np.ndarray, np.ndarray, int]], toxic: np.ndarray
           rounds: int = 60, rate: float = 0.2, seed: int = 3) -> FactorizationMachine:
     """Fit the machine by full-batch Adam on (terms, counts, words) of each labelled text.
 
-    Only terms that toxic texts hold far more often than chance allows (five
-    standard deviations) get weights; all others would only add noise.
+    A term gets weights if at least ``LEAST_TEXTS`` texts hold it and toxic
+    ones do so somewhat more often than by chance (two standard deviations).
+    That leaves in terms that are harmless alone and toxic together, since
+    their meetings lift both; regularisation keeps chance finds small.
     """
     sizes = np.array([len(t) for t, _, _ in documents], np.int64)
     terms = np.concatenate([t for t, _, _ in documents]) if len(documents) else np.zeros(0, np.uint64)
@@ -90,7 +94,8 @@ def train(documents: list[tuple[np.ndarray, np.ndarray, int]], toxic: np.ndarray
                                        np.zeros((0, vector + 1)))
     share = toxic.mean()
     with_toxic = np.bincount(column, np.repeat(toxic, sizes), len(known))
-    common = with_toxic - share * texts_with > 5 * np.sqrt(share * (1 - share) * texts_with)
+    common = with_toxic - share * texts_with > 2 * np.sqrt(share * (1 - share) * texts_with)
+    common &= texts_with >= LEAST_TEXTS
     renumbered = np.cumsum(common) - 1
     used = common[column]
     row = np.repeat(np.arange(len(documents)), sizes)[used]
