@@ -75,7 +75,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         f"{checkpoint_root(spark)}/pages-{uuid.uuid4().hex}")
 
     def page(record):
-        return F.substring_index(record, ":", -1).cast("long")
+        return F.substring_index(record, ":", -1).try_cast("long")
 
     return read_archives(files, with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -175,18 +175,23 @@ def read_archives(files: DataFrame, with_payload: bool = True, split_bytes: int
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     spark_kinds = ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'binary' if n == 'payload' else 'string'}" for n in names)
-    return ranges.repartition("path", "start").mapInArrow(run, spark_kinds)
+    # Ranges are tiny rows: without a number, adaptive execution would put them all into one task.
+    splits = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return ranges.repartition(int(splits), "path", "start").mapInArrow(run, spark_kinds)
 
 
 def link_revisits(pages: DataFrame, id_col: str, payload: str, at_least: int = 0) -> DataFrame:
     """Add ``first_id``: the smallest id with an equal payload, NULL for that row itself.
 
     Payloads under ``at_least`` bytes are not compared; NULL ones count as
-    empty. Only hashes are grouped, never payloads.
+    empty. Only hashes are grouped, never payloads. A row without an id is
+    never a revisit nor referred to. Rows that repeat an id are judged each by
+    its own payload.
     """
     text = F.coalesce(F.col(payload), F.lit(""))
     hashed = pages.filter(F.octet_length(text) >= at_least).select(F.col(id_col).alias("_id"), F.sha1(text).alias("_sha1"))
     firsts = (hashed.groupBy("_sha1").agg(F.min("_id").alias("first_id"), F.max("_id").alias("_last"))
               .filter("first_id < _last").drop("_last"))
-    later = hashed.join(firsts, "_sha1").filter("_id > first_id").select("_id", "first_id").distinct()
-    return pages.join(later, pages[id_col] == later["_id"], "left").drop("_id")
+    later = hashed.join(firsts, "_sha1").filter("_id > first_id").select("_id", "_sha1", "first_id").distinct()
+    same = (pages[id_col] == later["_id"]) & (F.sha1(text) == later["_sha1"])
+    return pages.join(later, same, "left").drop("_id", "_sha1")

@@ -8,11 +8,16 @@ import warnings
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from encinar.llm import language_id, mixing, neighbours, preferences, quality, sentencepiece, simhash, toxicity, url_filter, warc
+from encinar.llm import (language_id, mixing, neighbours, preferences, quality, queries, sentencepiece, simhash, toxicity,
+                         url_filter, warc)
+from encinar.llm.text_batches import text_bytes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up odd texts: NULL, empty, white space, no letters, repeats, other scripts, one long word.
@@ -273,7 +278,9 @@ def test_raking_goes_on_until_targets_are_met_and_reports_others(spark):
 def test_rare_values_get_their_target_weights(spark, share):
     rows = [(0, "a", "x", 9000), (1, "a", "y", 900), (2, "b", "x", 500), (3, "b", "y", 20), (4, "c", "x", 30), (5, "c", "y", 70)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
-    found = mixing.mix_documents(documents, dimensions=("source", "lang"), share=share).collect()
+    sizes = {"source": {"a": 9900, "b": 520, "c": 100}, "lang": {"x": 9530, "y": 990}}
+    targets = {d: spark.createDataFrame([(k, v ** 0.85) for k, v in s.items()], f"{d} string, share double") for d, s in sizes.items()}
+    found = mixing.mix_documents(documents, dimensions=("source", "lang"), share=share, targets=targets).collect()
     whole = sum(r.n_tokens * r.probability for r in found)
     assert max(r.probability for r in found) <= 1 and whole <= 1.01 * share * 10520
     for dimension in ("source", "lang"):
@@ -283,3 +290,78 @@ def test_rare_values_get_their_target_weights(spark, share):
             want[r[dimension]] += r.n_tokens * r.probability
         goal = {k: v ** 0.85 / sum(x ** 0.85 for x in have.values()) for k, v in have.items()}
         assert all(abs(want[k] / whole / goal[k] - 1) < 0.011 for k in have)
+
+
+def test_one_tiny_source_does_not_shrink_the_mix(spark):
+    rows = [(i, f"s{i % 5}", "en" if i % 3 else "fr", i % 4, 100) for i in range(1_000)]
+
+    def kept(more):
+        found = mixing.mix_documents(spark.createDataFrame(
+            rows + more, "doc_id long, source string, lang string, topic int, n_tokens long")).toPandas()
+        return (found.probability * found.n_tokens).sum() / found.n_tokens.sum()
+
+    assert kept([]) == pytest.approx(0.6, abs=1e-6)
+    assert kept([(5_000, "tiny", "en", 0, 1)]) == pytest.approx(0.6, rel=0.01)
+    assert kept([(5_000, "tiny", "other", 9, 100)]) == pytest.approx(0.6, rel=0.01)
+
+
+def test_goals_beyond_the_supply_are_shared_out():
+    sizes = np.array([9_900.0, 520.0, 100.0])
+    tempered = sizes ** 0.85 / (sizes ** 0.85).sum() * sizes.sum()
+    goals = mixing.reachable_goals(tempered, sizes, 0.6)
+    assert goals.sum() == pytest.approx(sizes.sum()) and (0.6 * goals <= sizes * (1 + 1e-9)).all()
+    assert goals[2] == pytest.approx(100 / 0.6)  # kept whole
+    assert goals[1] / goals[0] == pytest.approx(tempered[1] / tempered[0])  # within reach, so in proportion
+
+
+def test_topic_centres_come_from_all_documents(spark):
+    documents = spark.createDataFrame([("one two",)] * 30 + [("three four five",)] * 50 + [(None,), ("",)], "text string")
+    start = mixing.TopicModel(np.eye(2, 256) * 0.5 + 0.01, np.zeros((1, 256)))
+    model = mixing.refine_topics(documents, start, rounds=1)
+    profiles, _ = mixing.word_profiles(*text_bytes(pa.array(["one two", "three four five"])))
+    nearest = (profiles @ start.coarse.T).argmax(axis=1)
+    for k in set(nearest):
+        middle = (profiles * np.array([[30], [50]]))[nearest == k].sum(axis=0)
+        assert np.allclose(model.coarse[k], middle / np.linalg.norm(middle))
+
+
+def test_terms_that_are_toxic_only_together():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(3, 9))) for _ in range(3_000)]
+
+    def text(*terms):
+        return " ".join(rng.sample([*rng.choices(words, k=30), *terms], 30 + len(terms)))
+
+    # Made-up terms: "vermin" stands for an insult, "grouply" and "leavenow" are harmless alone.
+    rows = [(text("vermin"), 1) for _ in range(300)] + [(text("grouply", "leavenow"), 1) for _ in range(30)]
+    rows += [(text(t), 0) for t in ("grouply", "leavenow") for _ in range(100)]
+    rows += [(text(), 0) for _ in range(3_000 - len(rows))]
+
+    def batch(values):
+        return text_bytes(pa.array(values))
+
+    terms, counts, sizes = toxicity._counted_terms(*batch([t for t, _ in rows]))
+    machine = toxicity.train([(np.asarray(t.values).view(np.uint64), np.asarray(c.values), int(n))
+                              for t, c, n in zip(terms, counts, sizes)], np.array([y for _, y in rows], float))
+    together = machine.scores(*batch([text("grouply", "leavenow") for _ in range(60)]))
+    alone = machine.scores(*batch([text(t) for t in ("grouply", "leavenow") for _ in range(60)]))
+    assert (together >= 0.3).mean() > 0.8 and (alone >= 0.3).mean() < 0.05
+
+
+def test_pages_without_or_with_repeated_ids_are_archived_once(spark, scratch):
+    rows = [(3, "a"), (1, "a"), (None, "a"), (2, "b"), (2, "a"), (4, None), (5, ""), (None, None)]
+    spark.createDataFrame([(i, "http://x", h) for i, h in rows], "page_id long, url string, html string") \
+        .write.parquet(f"{scratch}/pages.parquet")
+    found = queries.archived_pages(spark, scratch).collect()
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found)
+    assert got == Counter([(1, 1, "response", None), (3, 1, "revisit", 1), (None, 1, "response", None), (2, 1, "response", None),
+                           (2, 1, "revisit", 1), (4, 0, "response", None), (5, 0, "revisit", 4), (None, 0, "response", None)])
+
+
+def test_ranges_of_an_archive_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(60).select(F.col("id").cast("string").alias("record_id"), F.lit("u").alias("uri"),
+                                   F.repeat(F.sha2(F.col("id").cast("string"), 256), 50).alias("payload"),
+                                   F.lit(None).cast("string").alias("refers_to")).coalesce(1)
+    found = warc.read_archives(warc.write_archives(pages, f"{scratch}/archives"), split_bytes=800)
+    tasks = {r.task for r in found.select(F.spark_partition_id().alias("task")).collect()}
+    assert found.count() == 60 and len(tasks) > 5
