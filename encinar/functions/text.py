@@ -6,14 +6,20 @@ native expression engine.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# One function below runs in Python workers; shipped by value, it needs no
+# installed package there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent. Decimal commas, units and degree signs do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"

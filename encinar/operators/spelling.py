@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import heapq
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The task functions run in Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Catalogue words searched, and words looked up, in one task.
 CATALOGUE_BLOCK = 20_000
 WORD_BLOCK = 5_000

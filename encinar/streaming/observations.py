@@ -97,9 +97,9 @@ def _count_batch(state, counts, incoming, batch_id, last) -> None:
     touched = _touched(state, incoming)
     # The counts marker commits both tables: state is read at the same version.
     old = state.read(state_schema, version=last, slices=touched)
-    o = old.select(F.col("id"), F.col("updated_at").alias("_ou"), F.col("genero").alias("_og"),
+    o = old.select(F.col("id").alias("_oid"), F.col("updated_at").alias("_ou"), F.col("genero").alias("_og"),
                    F.col("epithet").alias("_oe"))
-    j = incoming.join(o, "id", "left")
+    j = incoming.join(o, F.col("id").eqNullSafe(F.col("_oid")), "left")
     newer = F.col("_ou").isNull() | (F.col("updated_at") > F.col("_ou"))
     moved = j.filter(newer)
     plus = moved.select("genero", "epithet", F.lit(1).cast("long").alias("d"))

@@ -87,8 +87,8 @@ class SlicedTable(VersionedTable):
         self.key, self.width = key, width
 
     def slice_of(self) -> Column:
-        """The slice number of each row, from its key."""
-        return F.floor(F.col(self.key) / F.lit(self.width)).cast("long")
+        """The slice number of each row, from its key. Rows without a key share slice -1."""
+        return F.coalesce(F.floor(F.col(self.key) / F.lit(self.width)).cast("long"), F.lit(-1).cast("long"))
 
     def manifest(self, version: int | None = -1) -> dict[int, int]:
         """Slice number to the version folder holding it; ``-1`` is the committed version."""

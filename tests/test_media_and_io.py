@@ -158,3 +158,26 @@ def test_make_point(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (float("nan"), 1.0)], "lon double, lat double")
     got = [r[0] for r in df.select(make_point("lon", "lat")).collect()]
     assert got[0].lon == 1.0 and got[0].lat == 2.0 and got[1] is None and got[2] is None
+
+
+def test_photos_are_filed_through_store_uris(spark, scratch):
+    _make_store(scratch)
+    listed = ["campo/COL-1/IMG_1.JPG", "campo/COL-1/IMG_2.JPG"]
+    rows = [(listed[0], "Q.una", "one.JPG"), (listed[1], "Q.dos", "two.JPG"), (None, "Q.una", "three.JPG"),
+            ("fotos/gone/x.JPG", "Q.una", "gone.JPG"), (listed[0], "../up", "one.JPG")]
+    manifest = spark.createDataFrame(rows, "id_foto_GD string, nombre_carpeta string, id_foto_campo string")
+
+    def file():
+        return {(r.nombre_carpeta, r.id_foto_campo): r.status
+                for r in M.file_photos(manifest, f"file://{scratch}", f"file://{scratch}/filed").collect()}
+
+    done = {("Q.una", "one.JPG"): "copied", ("Q.dos", "two.JPG"): "copied", ("Q.una", "three.JPG"): "unmatched",
+            ("Q.una", "gone.JPG"): "missing", ("../up", "one.JPG"): "rejected_name"}
+    assert file() == done
+    filed = os.path.join(scratch, "filed", "Q.una", "one.JPG")
+    before = os.stat(filed).st_mtime_ns
+    assert file() == {k: "present" if v == "copied" else v for k, v in done.items()}
+    assert os.stat(filed).st_mtime_ns == before and os.listdir(os.path.dirname(filed)) == ["one.JPG"]
+    with open(filed, "wb") as other:
+        other.write(b"another photo")
+    assert file()["Q.una", "one.JPG"] == "clash"

@@ -111,3 +111,18 @@ def test_sliced_counts_match_batch(spark, small, scratch):
     want = (ST._groups(latest_versions(obs), ST.OAK_PROFILE).groupBy("genero", "epithet")
             .agg(F.count(F.lit(1)).alias("n_observations")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_observations_without_an_id_count_as_one(spark, small, scratch):
+    obs = spark.read.parquet(os.path.join(small, "observations.parquet")).limit(40)
+    nameless = obs.limit(6).withColumn("id", F.lit(None).cast("long"))
+    everything = spark.createDataFrame(obs.unionByName(nameless).collect(), obs.schema)
+    table, state = (ST.SlicedTable(spark, os.path.join(scratch, n)) for n in ("table", "state"))
+    counts = ST.VersionedTable(spark, os.path.join(scratch, "counts"))
+    for batch, rows in enumerate((everything, everything.filter("id IS NULL"))):
+        ST.upsert_batch(table, rows, batch)
+        ST.count_batch(state, counts, rows, batch)
+    want = latest_versions(everything)
+    current = table.read(obs.schema)
+    assert current.exceptAll(want).isEmpty() and want.exceptAll(current).isEmpty()
+    assert counts.read(ST.GROUP_SCHEMA).agg(F.sum("n_observations")).first()[0] == want.count()
