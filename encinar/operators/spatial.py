@@ -4,25 +4,29 @@ Layers hold multipolygons as ``array<array<array<array<double>>>>`` in a
 projected system (Spherical Mercator metres); points arrive as lon/lat
 degrees and are projected on the fly.
 
-Point-in-polygon works without shuffling the points. Every polygon edge is
-copied into the horizontal bands (of ``band_height`` metres) that its y-range
-crosses, and each band keeps the list of its edges. A point looks up its
-band through a broadcast join and counts, per feature, the edges that a ray
-to its right crosses (even-odd rule: holes and second parts come for free).
-The index is built from the layer, whose size the join checks before
-broadcasting; the points are only read once, in place.
+Point-in-polygon works without shuffling the points. The plane is cut into
+square cells, and each cell keeps the polygon edges that touch it. A point
+looks up its cell through a broadcast join and counts, per feature, the edges
+that a ray to its right crosses (even-odd rule: holes and second parts come
+for free). What the ray would cross beyond the cell is the same for all points
+at one height, so the cell keeps it as upright edges in the far distance. A
+cell inside one polygon thus has a single edge to test, however detailed the
+borders are. The index is built from the layer, whose size the join checks
+before broadcasting; the points are only read once, in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encinar.functions.geo import (grid_cell, haversine_m, mercator_lat, mercator_lon,
                                    mercator_x, mercator_y)
 from encinar.operators.joins import bounded_broadcast
 
-DEFAULT_BAND_HEIGHT = 1000.0
+DEFAULT_CELL_SIZE = 2000.0
+# Where a cell's far edges stand: to the right of every point.
+_FAR_X = 1e12
 
 
 def _col(c) -> Column:
@@ -50,15 +54,50 @@ def polygon_edges(layer: DataFrame, id_col: str = "feature_id", geometry: str =
     return edges.filter(F.col("y1") != F.col("y2"))
 
 
-def edge_bands(edges: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT,
-               attrs: list[str] | None = None) -> DataFrame:
-    """Index edges by horizontal band: ``band, edges array<struct>``."""
+def _cell_number(value: Column, size: float) -> Column:
+    """Row or column of cells that holds a coordinate; NULL for absurdly large ones."""
+    return F.floor(value / F.lit(size)).try_cast("int")
+
+
+def _far_edges(fid: Column, ends: Column, attrs: list[str]) -> Column:
+    """Upright edges that cross a ray wherever an odd number of the far edges does.
+
+    ``ends`` lists the lowest and highest y of every far edge. A value that
+    occurs an even number of times changes nothing; between the others, in
+    pairs, the number of edges is odd.
+    """
+    turns = F.array_sort(F.filter(F.array_distinct(ends), lambda y: F.size(F.filter(ends, lambda e: e == y)) % 2 == 1))
+    upward = F.filter(turns, lambda y, i: i % 2 == 0)
+    downward = F.filter(turns, lambda y, i: i % 2 == 1)
+    return F.zip_with(upward, downward, lambda a, b: F.struct(
+        fid.alias("fid"), F.lit(_FAR_X).alias("x1"), a.alias("y1"), F.lit(_FAR_X).alias("x2"), b.alias("y2"),
+        *[F.col(c).alias(c) for c in attrs]))
+
+
+def edge_cells(edges: DataFrame, size: float = DEFAULT_CELL_SIZE, attrs: list[str] | None = None) -> DataFrame:
+    """Index edges by square cell: ``row, column, edges array<struct>``; cells outside all features have no row."""
     attrs = attrs or []
-    lo = F.floor(F.least("y1", "y2") / F.lit(band_height)).cast("long")
-    hi = F.floor(F.greatest("y1", "y2") / F.lit(band_height)).cast("long")
-    banded = edges.withColumn("band", F.explode(F.sequence(lo, hi)))
+    y_low, y_high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = edges.withColumn("row", F.explode(F.sequence(_cell_number(y_low, size), _cell_number(y_high, size))))
+    bottom, top = F.col("row") * F.lit(size), (F.col("row") + 1) * F.lit(size)
+
+    def x_at(y: Column) -> Column:
+        return F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+
+    # The part of the edge within the row, with a metre to spare for rounding.
+    a, b = x_at(F.greatest(y_low, bottom)), x_at(F.least(y_high, top))
+    rows = rows.withColumns({"_first": _cell_number(F.least(a, b) - 1, size), "_last": _cell_number(F.greatest(a, b) + 1, size)})
+    # A feature matters from its leftmost edge in the row on; left of that, its edges cancel out.
+    rows = rows.withColumn("_start", F.min("_first").over(Window.partitionBy("row", "fid")))
+    cells = rows.withColumn("column", F.explode(F.sequence("_start", "_last")))
+    near = F.col("column") >= F.col("_first")
     edge = F.struct("fid", "x1", "y1", "x2", "y2", *attrs)
-    return banded.groupBy("band").agg(F.collect_list(edge).alias("edges"))
+    # Ends outside the row are all alike there, so that equal ones cancel out.
+    ends = F.array(F.when(y_low < bottom, bottom - size).otherwise(y_low), F.when(y_high > top, top + size).otherwise(y_high))
+    features = cells.groupBy("row", "fid", "column", *attrs).agg(
+        F.collect_list(F.when(near, edge)).alias("_near"), F.flatten(F.collect_list(F.when(~near, ends))).alias("_ends"))
+    features = features.select("row", "column", F.concat("_near", _far_edges(F.col("fid"), F.col("_ends"), attrs)).alias("_own"))
+    return features.filter(F.size("_own") > 0).groupBy("row", "column").agg(F.flatten(F.collect_list("_own")).alias("edges"))
 
 
 def _crossings(x: Column, y: Column, edges: Column) -> Column:
@@ -74,52 +113,52 @@ def _odd_lowest(keys: Column) -> Column:
 
 
 def polygon_index(layer: DataFrame, id_col: str = "feature_id", attrs: list[str] | None = None,
-                  band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
-    """The band table of a layer (``_band, _edges``), materialised once and size-checked.
+                  cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """The cell table of a layer (``_row, _column, _edges``), materialised once and size-checked.
 
     Several point tables located against the same layer can share it, so the
     layer is indexed once per job.
     """
     attrs = attrs or []
-    bands = edge_bands(polygon_edges(layer, id_col, attrs=attrs), band_height, attrs)
-    return bounded_broadcast(bands.withColumnRenamed("band", "_band")
-                                  .withColumnRenamed("edges", "_edges"),
-                             weight=F.size("_edges"))
+    cells = edge_cells(polygon_edges(layer, id_col, attrs=attrs), cell_size, attrs)
+    return bounded_broadcast(cells.select(F.col("row").alias("_row"), F.col("column").alias("_column"),
+                                          F.col("edges").alias("_edges")), weight=F.size("_edges"))
 
 
 def locate_points(points: DataFrame, layer: DataFrame | None, lon: str, lat: str,
                   id_col: str = "feature_id", attrs: list[str] | None = None,
                   out_id: str = "feature_id", out_attrs: dict[str, str] | None = None,
-                  band_height: float = DEFAULT_BAND_HEIGHT,
+                  cell_size: float = DEFAULT_CELL_SIZE,
                   index: DataFrame | None = None) -> DataFrame:
     """Add the id (and attributes) of the layer feature containing each lon/lat point.
 
     Points are projected to Spherical Mercator. Where features overlap the
     lowest id wins. A NULL coordinate, or a point inside no feature, gives
     NULL. The row count never changes. ``index`` is a ``polygon_index`` of
-    the layer built with the same ``attrs`` and ``band_height``; without it
+    the layer built with the same ``attrs`` and ``cell_size``; without it
     the layer is indexed here.
     """
     attrs = attrs or []
     out_attrs = out_attrs or {a: a for a in attrs}
-    bands = index if index is not None else polygon_index(layer, id_col, attrs, band_height)
+    cells = index if index is not None else polygon_index(layer, id_col, attrs, cell_size)
     located = _col(lon).isNotNull() & _col(lat).isNotNull()
     pts = (points.withColumn("_px", F.when(located, mercator_x(lon)))
                  .withColumn("_py", F.when(located, mercator_y(lat)))
-                 .withColumn("_band", F.floor(F.col("_py") / F.lit(band_height)).cast("long")))
+                 .withColumn("_row", _cell_number(F.col("_py"), cell_size))
+                 .withColumn("_column", _cell_number(F.col("_px"), cell_size)))
     # Each step is its own projection, and no lambda refers to a computed
     # column used only once, so every array is built once per row.
     def key(e):
         return F.struct(e["fid"].alias("fid"), *[e[a].alias(a) for a in attrs])
 
-    joined = (pts.join(bands, "_band", "left")
+    joined = (pts.join(cells, ["_row", "_column"], "left")
                  .withColumn("_keys", F.transform(_crossings(F.col("_px"), F.col("_py"), F.col("_edges")), key))
                  .drop("_edges")
                  .withColumn("_best", _odd_lowest(F.col("_keys"))))
     joined = joined.withColumn(out_id, F.col("_best.fid"))
     for attr, out in out_attrs.items():
         joined = joined.withColumn(out, F.col("_best")[attr])
-    return joined.drop("_band", "_keys", "_best", "_px", "_py")
+    return joined.drop("_row", "_column", "_keys", "_best", "_px", "_py")
 
 
 def with_grid_value(df: DataFrame, grid: DataFrame, lon: str, lat: str,

@@ -98,7 +98,7 @@ AUDIT_COLUMNS = ["gbifID", "ID_SP", "specificEpithet", "elevation", "min_elev",
 
 
 def municipality_index(boundaries: DataFrame) -> DataFrame:
-    """Band index of the municipal border layer, carrying the municipality name."""
+    """Cell index of the municipal border layer, carrying the municipality name."""
     return polygon_index(boundaries, attrs=["name"])
 
 

@@ -44,7 +44,7 @@ class Store:
         return self._tables[name]
 
     def municipality_index(self) -> DataFrame:
-        """The border layer's band index, built once for all branches of a query."""
+        """The border layer's cell index, built once for all branches of a query."""
         if "_muni_index" not in self._tables:
             self._tables["_muni_index"] = B.municipality_index(self.boundaries)
         return self._tables["_muni_index"]

@@ -61,7 +61,7 @@ def test_locate_known_points(spark):
     rows = [(i,) + _to_lonlat(x, y) for i, (x, y) in enumerate(pts)] + [(99, None, 1.0), (98, 1.0, None)]
     df = spark.createDataFrame(rows, "pid long, lon double, lat double")
     out = S.locate_points(df, _layer(spark), "lon", "lat", attrs=["name"], out_id="fid",
-                          out_attrs={"name": "fname"}, band_height=700.0)
+                          out_attrs={"name": "fname"}, cell_size=700.0)
     got = {r.pid: (r.fid, r.fname) for r in out.collect()}
     assert out.count() == len(rows)
     assert got[0] == (None, None)          # inside the hole
@@ -76,11 +76,11 @@ def test_locate_known_points(spark):
 
 @settings(max_examples=10, deadline=None)
 @given(st.integers(0, 10_000), st.sampled_from([500.0, 1000.0, 7000.0]))
-def test_locate_matches_brute_force(spark, seed, band):
+def test_locate_matches_brute_force(spark, seed, size):
     rnd = random.Random(seed)
     pts = [(i, rnd.uniform(-15000, 60000), rnd.uniform(-12000, 12000)) for i in range(60)]
     df = spark.createDataFrame([(i,) + _to_lonlat(x, y) for i, x, y in pts], "pid long, lon double, lat double")
-    out = S.locate_points(df, _layer(spark), "lon", "lat", out_id="fid", band_height=band)
+    out = S.locate_points(df, _layer(spark), "lon", "lat", out_id="fid", cell_size=size)
     got = {r.pid: r.fid for r in out.collect()}
     proj = {r.pid: (r.x, r.y) for r in df.select(
         "pid", (F.lit(MERCATOR_RADIUS) * F.radians("lon")).alias("x"),
@@ -97,6 +97,17 @@ def test_locate_does_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_cells_inside_one_polygon_have_one_edge(spark):
+    size = 1000.0
+    circle = [[20000 * math.cos(a) + 7, 20000 * math.sin(a) + 3] for a in (2 * math.pi * i / 5000 for i in range(5000))]
+    layer = spark.createDataFrame([(1, _floats([[circle + circle[:1]]]))],
+                                  "feature_id long, geometry array<array<array<array<double>>>>")
+    cells = {(r["row"], r["column"]): len(r["edges"]) for r in S.edge_cells(S.polygon_edges(layer), size).collect()}
+    inside = [(r, c) for r in range(-20, 20) for c in range(-20, 20)
+              if max(math.hypot(x * size, y * size) for x in (c, c + 1) for y in (r, r + 1)) < 19000]
+    assert len(inside) > 900 and all(cells[cell] == 1 for cell in inside)
+
+
 def test_grid_lookup(spark):
     grid = spark.createDataFrame([(0, 0, 10.0), (1, 0, None), (0, 1, 30.0)], "cell_x long, cell_y long, elevation double")
     pts = spark.createDataFrame([(1, -102.295, 19.705), (2, -102.285, 19.705), (3, -102.295, 19.715),
