@@ -370,10 +370,8 @@ def field_verification_plan(spark: SparkSession, root: str) -> DataFrame:
     return out.select("priority", *QUEUE_COLUMNS, "excess_m")
 
 
-def point_elevations(spark: SparkSession, root: str) -> DataFrame:
-    """Ground elevation from the grid for every record of the three sources."""
-    s = Store(spark, root)
-    g = B.DEFAULT_GRID
+def source_points(s: Store) -> DataFrame:
+    """``source, record_id, lon, lat`` of every record of the three sources; citizen ones in their current version."""
     spec = text_columns(s.specimens).select(
         F.lit("specimens").alias("source"), F.col("gbifID").alias("record_id"),
         to_number("decimalLongitude").alias("lon"), to_number("decimalLatitude").alias("lat"))
@@ -383,8 +381,14 @@ def point_elevations(spark: SparkSession, root: str) -> DataFrame:
     cit = latest_versions(s.observations).select(
         F.lit("citizen").alias("source"), F.col("id").alias("record_id"),
         F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-    pts = spec.unionByName(lit).unionByName(cit)
-    return S.with_grid_value(pts, s.elevation_cells, "lon", "lat", g.origin_lon, g.origin_lat, g.step) \
+    return spec.unionByName(lit).unionByName(cit)
+
+
+def point_elevations(spark: SparkSession, root: str) -> DataFrame:
+    """Ground elevation from the grid for every record of the three sources."""
+    s = Store(spark, root)
+    g = B.DEFAULT_GRID
+    return S.with_grid_value(source_points(s), s.elevation_cells, "lon", "lat", g.origin_lon, g.origin_lat, g.step) \
             .select("source", "record_id", "lon", "lat", "elevation")
 
 
