@@ -1,13 +1,16 @@
 """URL filter: host rules first, then a weighted vocabulary.
 
 An Aho-Corasick automaton finds all vocabulary terms of a URL in one pass. A
-term counts only where no letter touches it, so "essex" does not hold "sex".
+term counts only where no letter touches it, so "essex" does not hold "sex",
+and only once. A URL is rejected when the weights of its terms reach 1: a
+strict term weighs 1, and of soft terms it takes several.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import ahocorasick
 import pandas as pd
@@ -21,6 +24,11 @@ STRICT_TERMS = ("adult", "casino", "escort", "gambling", "hentai", "malware", "p
 SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "deal", "farm", "free", "hack",
               "loan", "lottery", "pills", "poker", "promo", "slots", "torrent", "track", "win")
 
+SOFT_WEIGHT = 0.5
+DEFAULT_VOCABULARY = {**dict.fromkeys(SOFT_TERMS, SOFT_WEIGHT), **dict.fromkeys(STRICT_TERMS, 1.0)}
+# Largest vocabulary, in terms, that is sent to every task.
+MAX_TERMS = 1_000_000
+
 _PARTS = re.compile("://([^/?#]*)([^?#]*)")
 
 
@@ -51,51 +59,66 @@ class HostRules:
 
 
 class UrlVocabulary:
-    """Strict and soft terms in one automaton."""
+    """Weighted terms in one automaton."""
 
-    def __init__(self, strict: Iterable[str], soft: Iterable[str], soft_needed: int):
-        self.strict, self.soft_needed = frozenset(strict), soft_needed
+    def __init__(self, weights: Mapping[str, float]):
         self.automaton = ahocorasick.Automaton()
-        for term in self.strict.union(soft):
-            self.automaton.add_word(term, term)
+        for term, weight in weights.items():
+            self.automaton.add_word(term, (term, weight))
         self.automaton.make_automaton()
 
     def rejects(self, url: str | None) -> bool:
-        url, soft = (url or "").lower(), set()
+        url, found = (url or "").lower(), {}
         if not len(self.automaton):
             return False
-        for end, term in self.automaton.iter(url):
+        for end, (term, weight) in self.automaton.iter(url):
             start = end - len(term)
             if start >= 0 and url[start].isalpha() or url[end + 1:end + 2].isalpha():
                 continue
-            if term in self.strict:
-                return True
-            soft.add(term)
-            if len(soft) >= self.soft_needed:
+            found[term] = weight
+            if weight >= 1:
                 return True
-        return False
+        # Ten terms of 0.1 make 1, whatever the rounding.
+        return math.fsum(found.values()) >= 1 - 1e-9
+
+
+def read_vocabulary(table: DataFrame, term: str = "term", weight: str = "weight",
+                    max_terms: int = MAX_TERMS) -> dict[str, float]:
+    """Vocabulary from a table of terms and weights, in lower case.
+
+    Of a repeated term the largest weight counts. Empty terms and those without a
+    positive weight are left out. Every task gets the whole vocabulary, so one
+    of more than ``max_terms`` terms is refused.
+    """
+    terms = table.select(F.lower(F.trim(term)).alias("term"), F.col(weight).cast("double").alias("weight"))
+    terms = terms.filter("term != '' AND weight > 0 AND NOT isnan(weight)").groupBy("term").agg(F.max("weight").alias("weight"))
+    rows = terms.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"the vocabulary has more than {max_terms} terms")
+    return {r.term: r.weight for r in rows}
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), url: str = "url",
-               strict: Iterable[str] = STRICT_TERMS, soft: Iterable[str] = SOFT_TERMS,
-               soft_needed: int = 2) -> DataFrame:
+               vocabulary: Mapping[str, float] | DataFrame = DEFAULT_VOCABULARY) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
-    The longest rule that fits decides. Where none fits, a URL is blocked for
-    one strict term or ``soft_needed`` different soft ones. A NULL URL is
+    The longest rule that fits decides. Where none fits, a URL is blocked if
+    the weights of its different terms add up to 1 or more. ``vocabulary`` maps
+    lower-case terms to weights, or is a table as ``read_vocabulary`` takes it. A NULL URL is
     allowed. Input columns with these names are replaced.
     """
-    rules, strict, soft = list(rules), list(strict), list(soft)
+    rules = list(rules)
+    weights = read_vocabulary(vocabulary) if isinstance(vocabulary, DataFrame) else dict(vocabulary)
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hosts, vocabulary = HostRules(rules), UrlVocabulary(strict, soft, soft_needed)
+        hosts, terms = HostRules(rules), UrlVocabulary(weights)
         for urls in batches:
             rows = []
             for text in urls:
                 host, path = split_url(text)
                 rule, verdict = hosts.longest(host, path)
-                rows.append((host, path, rule, verdict or ("block" if vocabulary.rejects(text) else "allow")))
+                rows.append((host, path, rule, verdict or ("block" if terms.rejects(text) else "allow")))
             yield pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"])
 
     names = ["host", "path", "rule", "verdict"]

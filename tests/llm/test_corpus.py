@@ -219,7 +219,7 @@ def test_urls():
     rules = url_filter.HostRules([("block", "net/"), ("allow", "example.net/en/")])
     assert rules.longest("www.example.net", "/en/1") == ("example.net/en/", "allow")
     assert rules.longest("planet", "/") == (None, None)
-    words = url_filter.UrlVocabulary(["sex"], ["free", "win"], 2)
+    words = url_filter.UrlVocabulary({"sex": 1.0, "free": 0.5, "win": 0.5})
     assert [words.rejects(u) for u in ("x://sex.org", "x://essex.org", "x://free.free", "x://free-win", None)] == [
         True, False, False, True, False]
     assert url_filter.split_url("HTTP://A.Example?x#y") == ("a.example", "") and url_filter.split_url("a/b") == ("", "")
