@@ -21,6 +21,7 @@ from encinar.session import written
 
 # Metres of elevation in one class; cells meet only species whose limits touch their class.
 ELEVATION_CLASS_M = 100
+LOWEST_M, HIGHEST_M = -500.0, 9000.0
 
 
 def _equal_area(geometry: str = "geometry") -> Column:
@@ -68,21 +69,18 @@ def potential_habitat(spark: SparkSession, root: str) -> DataFrame:
     def centre(cell: str, origin: float) -> Column:
         return F.lit(origin) + F.lit(g.step) * (F.col(cell) + 0.5)
 
-    def classes(metres: str) -> Column:
-        return F.floor(F.col(metres) / ELEVATION_CLASS_M)
+    def elevation_class(metres: str) -> Column:
+        # All beyond the lowest and highest class belongs to these, so limits far beyond make no more classes.
+        return F.floor(F.greatest(F.lit(LOWEST_M), F.least(F.lit(HIGHEST_M), metres)) / ELEVATION_CLASS_M)
 
     cells = s.elevation_cells.filter("elevation IS NOT NULL").distinct().withColumns(
         {"lon": centre("cell_x", g.origin_lon), "lat": centre("cell_y", g.origin_lat)})
     cells = written(_in_forest(cells, s).select("cell_x", "cell_y", "elevation", "feature_id", "MUNICIPIO"), "forest-cells")
-    span = cells.agg(F.min("elevation").alias("_low"), F.max("elevation").alias("_high"))
     limits = accepted_taxa(s.taxa).select(
         "specificEpithet", to_number("Limite_altitudinal_min").alias("low"), to_number("Limite_altitudinal_max").alias("high"))
-    # Limits far beyond all cells would make classes without end; the span is a single row.
-    limits = limits.filter("specificEpithet IS NOT NULL AND low <= high").distinct().join(
-        F.broadcast(span), (F.col("low") <= F.col("_high")) & (F.col("high") >= F.col("_low")))
-    limits = limits.withColumns({"_from": F.greatest("low", "_low"), "_to": F.least("high", "_high")})
-    limits = limits.withColumn("_class", F.explode(F.sequence(classes("_from"), classes("_to"))))
-    suitable = cells.withColumn("_class", classes("elevation")).join(limits, "_class").filter("elevation BETWEEN low AND high")
+    limits = limits.filter("specificEpithet IS NOT NULL AND low <= high").distinct()
+    limits = limits.withColumn("_class", F.explode(F.sequence(elevation_class("low"), elevation_class("high"))))
+    suitable = cells.withColumn("_class", elevation_class("elevation")).join(limits, "_class").filter("elevation BETWEEN low AND high")
     suitable = suitable.select("specificEpithet", "feature_id", "MUNICIPIO", "cell_x", "cell_y").distinct()
     recorded = species_positions(s).select(
         "specificEpithet", grid_cell("lon", g.origin_lon, g.step).alias("cell_x"),
