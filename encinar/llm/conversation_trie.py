@@ -1,11 +1,11 @@
 """Prefix trie of conversations: which openings they share, and how much that saves.
 
-Every distinct sequence of first turns is a node. Sums over subtrees come from
-parallel tree contraction (Miller and Reif, "Parallel tree contraction and its
-application", FOCS 1985): each round adds all leaves to their parents (rake)
-and takes nodes out of unary chains (compress), so a chain of n turns is gone
-after about log(n) rounds, not n. Going back through the rounds then gives the
-nodes that were taken out their totals.
+Every distinct sequence of first turns is a node. Each node belongs to the
+chain of one of its conversations, the one whose id has the smallest hash. A
+chain runs down without a gap, and a node has only about log(n) different
+chains above it for n conversations, whatever their lengths and order. Sums
+over subtrees go up from chain to chain in that many steps, and then along
+each chain in one running sum.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encinar.session import written
@@ -76,56 +76,26 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
 
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
-    """Sum the ``values`` over the subtree of every node of a forest ``node, parent``.
+    """Sum the ``values`` over the subtree of every node of a tree that is cut into chains.
 
-    Node ids are longs, a root's parent is NULL and every other parent is a
-    node. Returns ``node`` and the totals under the values' names. ``_via_*``
-    holds what the nodes taken out between a node and its present parent add.
+    ``tree`` has ``node``, its ``chain`` and ``depth``, and ``up_chain``, the
+    parent's chain (NULL for the root). Returns ``node`` and the totals under
+    the values' names.
     """
-    vias = [f"_via_{v}" for v in values]
-    live = written(tree.select("node", "parent", *[F.col(v).cast("long") for v in values],
-                               *[F.lit(0).cast("long").alias(v) for v in vias]), "tree")
-    finished, taken_out, step = [], [], 0
-    while not live.isEmpty():
-        children = live.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
-            F.count(F.lit(1)).alias("_n"), F.bit_xor("node").alias("_ids"))
-        seen = live.join(children, "node", "left")
-        leaves = seen.filter("_n IS NULL")
-        raked = leaves.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
-            F.count(F.lit(1)).alias("_gone"), F.bit_xor("node").alias("_gone_ids"),
-            *[F.sum(F.col(v) + F.col(w)).alias(f"_add_{v}") for v, w in zip(values, vias)])
-        none = F.lit(0).cast("long")
-        inner = seen.filter("_n IS NOT NULL").join(raked, "node", "left").select(
-            "node", "parent", *[(F.col(v) + F.coalesce(F.col(f"_add_{v}"), none)).alias(v) for v in values], *vias,
-            (F.col("_n") - F.coalesce(F.col("_gone"), none)).alias("_n"),
-            # The XOR of all children without that of the raked ones is the child that is left.
-            F.col("_ids").bitwiseXOR(F.coalesce(F.col("_gone_ids"), none)).alias("_child"))
-
-        def heads(node: str) -> Column:
-            return F.xxhash64(node, F.lit(step)) % 2 == 0
-
-        # Coins make sure that of a node and its child only one is taken out.
-        out = (F.col("_n") == 1) & F.col("parent").isNotNull() & heads("node") & ~heads("_child")
-        spliced = inner.filter(out).select(
-            F.col("_child").alias("node"), F.col("node").alias("_out"), F.col("parent").alias("_up"),
-            *[F.col(v).alias(f"_own_{v}") for v in values], *[F.col(w).alias(f"_up{w}") for w in vias])
-        kept = inner.filter(~out).join(spliced, "node", "left").select(
-            "node", F.coalesce("_up", "parent").alias("parent"), *values,
-            *[(F.col(w) + F.coalesce(F.col(f"_own_{v}") + F.col(f"_up{w}"), none)).alias(w) for v, w in zip(values, vias)],
-            "_out", *[(F.col(w) + F.col(f"_own_{v}")).alias(f"_more_{v}") for v, w in zip(values, vias)])
-        raked_leaves = leaves.select("node", "parent", *values, *vias).withColumn("_leaf", F.lit(True))
-        state = written(kept.withColumn("_leaf", F.lit(False)).unionByName(raked_leaves, allowMissingColumns=True), "tree")
-        finished.append(state.filter("_leaf").select("node", *values))
-        taken_out.append(state.filter("_out IS NOT NULL").select("node", "_out", *[f"_more_{v}" for v in values]))
-        live = state.filter("NOT _leaf").select("node", "parent", *values, *vias)
-        step += 1
-    totals = reduce(DataFrame.unionByName, finished) if finished else tree.select("node", *values)
-    for chain in reversed(taken_out):
-        if not chain.isEmpty():
-            found = chain.join(totals, "node").select(
-                F.col("_out").alias("node"), *[(F.col(v) + F.col(f"_more_{v}")).alias(v) for v in values])
-            totals = totals.unionByName(written(found, "totals"))
-    return totals
+    sums = [F.sum(v).alias(v) for v in values]
+    tops = tree.filter("up_chain != chain").select("chain", "up_chain", (F.col("depth") - 1).alias("up_depth"))
+    moved = tree.select("node", "chain", "depth", *values)
+    points = [moved]
+    while not moved.isEmpty():
+        # What a chain has got since the last step goes to the node that it hangs from.
+        moved = written(moved.groupBy("chain").agg(*sums).join(tops, "chain")
+                        .groupBy(F.col("up_chain").alias("chain"), F.col("up_depth").alias("depth")).agg(*sums), "branches")
+        points.append(moved)
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
+    placed = every.groupBy("chain", "depth").agg(F.max("node").alias("node"), *sums) \
+                  .orderBy("chain", F.desc("depth")).withColumn("_place", F.monotonically_increasing_id())
+    totals = _running(written(placed, "points"), "chain", **{v: (F.sum(v), F.sum, lambda a, b: a + b) for v in values})
+    return totals.select("node", *values)
 
 
 def _hash_id_lists(members: DataFrame) -> DataFrame:
@@ -183,18 +153,20 @@ def conversation_trie(conversations: DataFrame, ids: DataFrame | None = None, co
     if ids is not None:
         named = ids.filter("conv_id IS NOT NULL").select(F.col("conv_id").cast("long"), F.lit(0).cast("long").alias("_length"))
         lengths = lengths.unionByName(named).groupBy("conv_id").agg(F.max("_length").alias("_length"))
+    least = F.min_by("conv_id", F.struct(F.xxhash64("conv_id"), "conv_id")).alias("chain")
     nodes = turns.groupBy("position", "name1", "name2").agg(
-        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.max("_words").alias("_words"),
+        F.min("conv_id").alias("conv_id"), least, F.count(F.lit(1)).alias("n_convs"), F.max("_words").alias("_words"),
         F.min("_up1").alias("_up1"), F.min("_up2").alias("_up2"))
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id() + 1), "nodes")
-    root = lengths.agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).filter("n_convs > 0") \
-        .select(F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("position"), "conv_id", "n_convs",
-                F.lit(0).cast("long").alias("_words"), F.lit(0).cast("long").alias("name1"), F.lit(0).cast("long").alias("name2"))
+    zero = F.lit(0).cast("long")
+    root = lengths.agg(F.min("conv_id").alias("conv_id"), least, F.count(F.lit(1)).alias("n_convs")).filter("n_convs > 0") \
+        .select(zero.alias("node"), zero.alias("position"), "conv_id", "chain", "n_convs",
+                zero.alias("_words"), zero.alias("name1"), zero.alias("name2"))
     above = nodes.drop("_up1", "_up2").unionByName(root)
-    parents = above.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
+    parents = above.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), F.col("chain").alias("up_chain"),
                            (F.col("position") + 1).alias("position"), F.col("name1").alias("_up1"), F.col("name2").alias("_up2"))
-    linked = nodes.join(parents, ["position", "_up1", "_up2"], "left").drop("_up1", "_up2") \
-                  .unionByName(root, allowMissingColumns=True)
+    linked = written(nodes.join(parents, ["position", "_up1", "_up2"], "left").drop("_up1", "_up2")
+                     .unionByName(root, allowMissingColumns=True).withColumnRenamed("position", "depth"), "linked")
     children = linked.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")) \
                      .agg(F.count(F.lit(1)).alias("n_children"))
     tree = written(linked.join(children, "node", "left").fillna(0, ["n_children"]).withColumns({
@@ -204,7 +176,7 @@ def conversation_trie(conversations: DataFrame, ids: DataFrame | None = None, co
 
     last = turns.join(lengths, "conv_id").filter("position = _length").select("conv_id", "position", "name1", "name2")
     ends = last.join(nodes.select("node", "position", "name1", "name2"), ["position", "name1", "name2"]).select("node", "conv_id")
-    ends = ends.unionByName(lengths.filter("_length = 0").select(F.lit(0).cast("long").alias("node"), "conv_id"))
+    ends = ends.unionByName(lengths.filter("_length = 0").select(zero.alias("node"), "conv_id"))
     return (tree.drop("n_leaves", "saved_tokens").join(totals, "node").join(_hash_id_lists(ends), "node", "left")
-            .select("conv_id", F.col("position").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
                     "saved_tokens", F.coalesce("ends_sha256", F.lit(_EMPTY_SHA256)).alias("ends_sha256")))

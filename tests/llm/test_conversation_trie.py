@@ -42,3 +42,16 @@ def test_openings_chains_and_odd_turns(spark):
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert conversation_trie(none).collect() == []
+
+
+def test_long_chains_need_few_jobs(spark):
+    """Made-up turns: each conversation leaves the one before it a turn later."""
+    conversations = {c: [("user", f"so {i}") for i in range(c)] + [("assistant", f"end {c}")] for c in range(60)}
+    rows = [(c, t, role, text) for c, turns in conversations.items() for t, (role, text) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    spark.sparkContext.setJobGroup("long chains", "")
+    found = sorted(map(tuple, conversation_trie(turns).collect()), key=str)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long chains")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == brute_force(conversations)
+    assert len(jobs) < 150
