@@ -1,20 +1,23 @@
 """Quality rules: an isolation forest over rule statistics of each text.
 
 Ordinary documents need many random splits to be told apart from the rest;
-odd ones are isolated after a few. The trees are grown on statistics of good
-documents, and the cut-off comes from labelled rows.
+odd ones are isolated after a few. Every good labelled document counts for
+where the paths end and for the cut-off.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from encinar.llm.text_batches import SubstringHashes, add_text_columns, scramble, sums_per_text, word_spans
+from encinar.session import written
 
 REPEAT_WINDOW = 8
 _SYMBOL = np.zeros(256, bool)
@@ -23,6 +26,12 @@ _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MORE = ["n_lines", "n_distinct_words"]
 _COUNT_TYPE = StructType([StructField(c, LongType()) for c in COUNTS + _MORE])
+STATISTICS = ["word_length", "symbol_share", "repeated_lines", "repeated_words", "variety"]
+
+# Good rows are split until a node holds fewer than two in this many.
+RESOLUTION = 1024
+# Scores are counted, and the threshold set, in steps of one part in this many.
+SCORE_STEPS = 100_000
 
 
 def rule_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -108,86 +117,138 @@ class IsolationForest:
     features: np.ndarray
     cuts: np.ndarray
     depths: np.ndarray
-    scale: float
+    scale: float = 1.0
     threshold: float = 1.0
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly score of each row: near 1 for short paths, 0.5 and less for long ones."""
-        total = np.zeros(len(rows))
+    def ends(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node of the last level that each row comes to."""
         each = np.arange(len(rows))
         levels = int(np.log2(self.features.shape[1] + 1))
-        for feature, cut, depth in zip(self.features, self.cuts, self.depths):
+        for feature, cut in zip(self.features, self.cuts):
             node = np.zeros(len(rows), np.int64)
             for _ in range(levels):
                 node = 2 * node + 1 + (rows[each, feature[node]] >= cut[node])
+            yield node
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly score of each row: near 1 for short paths, 0.5 and less for long ones."""
+        total = np.zeros(len(rows))
+        for node, depth in zip(self.ends(rows), self.depths):
             total += depth[node]
         return 2.0 ** (-total / len(self.features) / self.scale)
 
 
-def _unsplit(n: int) -> float:
+def _unsplit(n: np.ndarray) -> np.ndarray:
     """Average further path length among ``n`` rows left together."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    many = np.maximum(n, 2)
+    return np.where(n < 2, 0.0, 2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many)
 
 
-def grow_forest(rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100,
-                sample: int = 256, levels: int = 11, seed: int = 5) -> IsolationForest:
-    """Grow trees of random splits, each on ``sample`` random rows.
+def random_splits(low: np.ndarray, high: np.ndarray, trees: int = 100, levels: int = 11, seed: int = 5) -> IsolationForest:
+    """Trees of random splits that fall anywhere between ``low`` and ``high``.
 
-    Splits fall anywhere between ``low`` and ``high``, the range of every
-    statistic over good and bad rows. Values that good rows never have thus
-    end in an empty leaf after a few splits.
+    That is the range of every statistic over good and bad rows. Values that
+    good rows never have thus end in an empty node after a few splits.
     """
     rng = np.random.default_rng(seed)
-    sample = min(sample, len(rows))
     inner = 2 ** levels - 1
     features, cuts = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
-    depths = np.zeros((trees, 2 * inner + 1))
-    for t in range(trees):
-        held = {0: (rng.choice(len(rows), sample, replace=False), low, high, 0)}
-        for node in range(2 * inner + 1):
-            if node not in held:  # below a leaf: carry its depth down
-                depths[t, node] = depths[t, (node - 1) // 2]
-                continue
-            ids, lo, hi, depth = held.pop(node)
-            depths[t, node] = depth + _unsplit(len(ids))
-            spread = np.flatnonzero(hi > lo)
-            if node >= inner or len(ids) < 2 or len(spread) == 0:
-                continue
-            f = rng.choice(spread)
-            cut = rng.uniform(lo[f], hi[f])
-            features[t, node], cuts[t, node] = f, cut
-            above = rows[ids, f] >= cut
-            below_hi, above_lo = hi.copy(), lo.copy()
-            below_hi[f] = above_lo[f] = cut
-            held[2 * node + 1] = (ids[~above], lo, below_hi, depth + 1)
-            held[2 * node + 2] = (ids[above], above_lo, hi, depth + 1)
-    return IsolationForest(features, cuts, depths, _unsplit(sample) or 1.0)
+    spread = np.flatnonzero(high > low)
+    lows, highs = (np.broadcast_to(edge, (trees, 1, len(edge))) for edge in (low, high))
+    for level in range(levels if len(spread) else 0):
+        nodes = slice(2 ** level - 1, 2 ** (level + 1) - 1)
+        f = rng.choice(spread, (trees, 2 ** level))[..., None]
+        lo, hi = np.take_along_axis(lows, f, 2), np.take_along_axis(highs, f, 2)
+        cut = lo + rng.random(f.shape) * (hi - lo)
+        features[:, nodes], cuts[:, nodes] = f[..., 0], cut[..., 0]
+        below, above = highs.copy(), lows.copy()
+        np.put_along_axis(below, f, cut, 2)
+        np.put_along_axis(above, f, cut, 2)
+        lows = np.stack([lows, above], 2).reshape(trees, -1, len(low))
+        highs = np.stack([below, highs], 2).reshape(trees, -1, len(low))
+    return IsolationForest(features, cuts, np.zeros((trees, 2 * inner + 1)))
+
+
+def set_depths(forest: IsolationForest, held: np.ndarray, resolution: int = RESOLUTION) -> None:
+    """Set the path lengths from the number of good rows that each last node of each tree holds.
+
+    A path ends where a node holds fewer than two of every ``resolution`` good rows.
+    """
+    trees, inner = forest.features.shape
+    counts = np.zeros((trees, 2 * inner + 1))
+    counts[:, inner:] = held
+    for node in range(inner - 1, -1, -1):
+        counts[:, node] = counts[:, 2 * node + 1] + counts[:, 2 * node + 2]
+    rows = counts[0, 0]
+    size = min(resolution, rows)
+    counts *= size / max(rows, 1)
+    split = np.isfinite(forest.cuts) & (counts[:, :inner] >= 2)
+    level = np.zeros(counts.shape)
+    open_ = np.ones(counts.shape, bool)
+    forest.depths = _unsplit(counts)
+    for node in range(1, 2 * inner + 1):
+        up = (node - 1) // 2
+        open_[:, node] = open_[:, up] & split[:, up]
+        level[:, node] = level[:, up] + 1
+        forest.depths[:, node] = np.where(open_[:, node], level[:, node] + forest.depths[:, node], forest.depths[:, up])
+    forest.scale = float(_unsplit(size)) or 1.0
+
+
+def _statistics(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch.column(c).to_numpy() for c in STATISTICS])
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text",
-                quality: str = "quality", max_rows: int = 8_000, max_good_lost: float = 0.002) -> IsolationForest:
-    """Grow the forest on good labelled documents and calibrate its threshold.
+                quality: str = "quality", max_good_lost: float = 0.002) -> IsolationForest:
+    """Fit the forest to all good labelled documents and calibrate its threshold on them.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their id.
     Texts that fail the base rule are left out. The threshold rejects at most
     the share ``max_good_lost`` of the good rows. Without good rows nothing is
-    rejected.
+    rejected. Only counts per node and per score come to the driver.
     """
-    chosen = (labels.filter(F.col(quality).isNotNull() & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("_id")).agg(F.min(quality).alias("_good"))
-              .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    texts = documents.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
-    sample = add_text_columns(texts.join(F.broadcast(chosen), "_id"), "_text", rule_counts, _COUNT_TYPE, ["_good"])
-    got = np.array([tuple(r) for r in sample.filter(~base_failed()).collect()], float)
-    got = got.reshape(-1, 1 + len(_COUNT_TYPE))
-    rows, good = rule_statistics(got[:, 1:]), got[:, 0] > 0
-    if not good.any():
-        return grow_forest(np.zeros((1, rows.shape[1])), np.zeros(rows.shape[1]), np.zeros(rows.shape[1]), trees=1)
-    # A stable order makes the forest the same in every run.
-    order = np.lexsort(np.column_stack([rows, good]).T)
-    rows, good = rows[order], good[order]
-    forest = grow_forest(rows[good], rows.min(axis=0), rows.max(axis=0))
-    forest.threshold = float(np.quantile(forest.scores(rows[good]), 1 - max_good_lost, method="higher"))
+    good = (labels.filter(F.col(quality).isNotNull() & F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("_id")).agg((F.min(quality) > 0).alias("_good")))
+    texts = documents.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).filter("_id IS NOT NULL")
+
+    def measure(data, offsets):
+        counts = rule_counts(data, offsets)
+        return [*counts, *rule_statistics(np.column_stack(counts)).T]
+
+    outputs = StructType(_COUNT_TYPE.fields + [StructField(c, DoubleType()) for c in STATISTICS])
+    # Texts are measured before the join, so that it moves a few numbers of each instead of the text.
+    measured = add_text_columns(texts, "_text", measure, outputs, ["_id"]).filter(~base_failed())
+    rows = written(measured.select("_id", *STATISTICS).join(good, "_id").select("_good", *STATISTICS), "statistics")
+    ranges = rows.agg(*[edge(c) for edge in (F.min, F.max) for c in STATISTICS]).first()
+    low, high = np.array([x or 0.0 for x in ranges], float).reshape(2, -1)
+    forest = random_splits(low, high)
+    trees, inner = forest.features.shape
+    good_rows = rows.filter("_good").select(*STATISTICS)
+
+    def count_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((trees, inner + 1), np.int64)
+        for batch in batches:
+            for tree, node in enumerate(forest.ends(_statistics(batch))):
+                held[tree] += np.bincount(node - inner, minlength=inner + 1)
+        place = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(held.ravel()[place])], ["place", "n"])
+
+    counted = good_rows.mapInArrow(count_ends, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    if not counted.num_rows:
+        return forest
+    held = np.zeros(trees * (inner + 1))
+    held[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    set_depths(forest, held.reshape(trees, -1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.ceil(forest.scores(_statistics(batch)) * SCORE_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps)], ["step"])
+
+    scored = good_rows.mapInArrow(score, "step long").groupBy("step").count().orderBy("step").toArrow()
+    step, n = scored["step"].to_numpy(), scored["count"].to_numpy()
+    # The lowest step with no more than the allowed share of good rows above it.
+    above = n.sum() - np.cumsum(n)
+    forest.threshold = float(step[np.argmax(above <= max_good_lost * n.sum())] / SCORE_STEPS)
     return forest
 
 
