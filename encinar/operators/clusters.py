@@ -3,36 +3,48 @@
 Points are binned into small lat/lon cells whose size guarantees that any
 two points in the same or in adjacent cells (including diagonals) lie within
 the linkage distance; a cell is therefore one node of the graph, and points
-at the same spot collapse before any pair is formed. Touching cells are
-joined into groups first. Cells farther apart but within reach matter only
-if they lie in different groups, which is rare in dense areas, and are
-decided in two steps. Each cell is cut into
-``refine`` x ``refine`` sub-cells with the bounding box of their distinct
-positions. A pair of sub-cells whose farthest possible points are within the
-distance links the two cells outright; a pair whose boxes are out of reach
-is dropped. Only the remaining, ambiguous sub-cell pairs compare positions,
-and those comparisons are split into buckets of at most ``max_group``
-positions per side, so no join group grows with the density of a spot.
-Connected components of the groups give the clusters, whose sizes are added
-up from the cells before they reach the points.
+at the same spot collapse before any pair is formed. Cells are grouped into
+square tiles, each with a margin of its neighbours' cells, and linked there,
+so only one group per connected part of a tile goes on to the search for
+components. A tile holds a bounded number of cells, however many points.
+
+Cells farther apart but within reach are decided in three steps. The
+bounding boxes of their positions settle most pairs. For the others, each
+cell is cut into ``refine`` x ``refine`` sub-cells. A pair of sub-cells whose
+farthest possible points are within the distance links the two cells
+outright; a pair whose boxes are out of reach is dropped. Only the remaining,
+ambiguous sub-cell pairs compare positions, and those comparisons are split
+into buckets of at most ``max_group`` positions per side, so no join group
+grows with the density of a spot. Cluster sizes are added up from the cells
+before they reach the points.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, LongType, StructField, StructType
 
 from encinar.functions.geo import EARTH_RADIUS, haversine_m
 from encinar.operators.graphs import connected_components
-from encinar.session import checkpoint_root, written
+from encinar.session import written
 
 _METRES_PER_DEGREE = math.pi * EARTH_RADIUS / 180.0
 
 # Largest number of distinct positions per side in one point comparison group.
 MAX_GROUP_POSITIONS = 5_000
 
+# Cells per side of a tile.
+TILE_CELLS = 128
+
+# Kinds of rows that a tile gives: a cell with its group, a cell of the margin
+# that a group is linked to, and two cells whose points must be compared.
+_MEMBER, _LINK, _UNSURE = range(3)
+
 
 def _cell_key(i, j):
     return (i.cast("long") * F.lit(1 << 32)) + (j.cast("long") + F.lit(1 << 31))
@@ -66,6 +78,62 @@ def _box_reach_m(a: str, b: str) -> Column:
     return haversine_m(alat, alon, blat, blon) + radius(a) + radius(b)
 
 
+def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one that the edges ``a, b`` connect it to."""
+    label = np.arange(n)
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
+        a, b = label[a], label[b]
+        a, b = a[a != b], b[a != b]
+    return label
+
+
+def _link_tile(distance_m: float, rows_up: int):
+    """Function that links the cells of one tile with each other and with those of its margin."""
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("cell")
+        cell, own, k, lat0, lat1, lon0, lon1 = (
+            tile[c].to_numpy() for c in ("cell", "own", "k", "lat0", "lat1", "lon0", "lon1"))
+        lat, lon = np.radians((lat0 + lat1) / 2), np.radians((lon0 + lon1) / 2)
+        radius = EARTH_RADIUS * np.radians((lat1 - lat0) / 2 + (lon1 - lon0) / 2)
+        mine = np.flatnonzero(own)
+        sure, unsure = [], []
+        for up in range(rows_up + 1):
+            middle = cell[mine] + (up << 32)
+            begin = np.searchsorted(cell, middle - k[mine] if up else middle + 1)
+            many = np.searchsorted(cell, middle + k[mine], "right") - begin
+            a = np.repeat(mine, many)
+            b = np.arange(len(a)) + np.repeat(begin - np.cumsum(many) + many, many)
+            near = (np.abs(cell[b] - cell[a] - (up << 32)) <= 1) & (up <= 1)
+            h = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+            apart, spread = 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(h, 1))), radius[a] + radius[b]
+            # The margin leaves pairs that rounding could decide to the comparison of points.
+            linked = near | (apart + spread <= distance_m - 1e-3)
+            sure.append((a[linked], b[linked]))
+            open_ = ~linked & (apart - spread <= distance_m + 1e-3)
+            unsure.append((a[open_], b[open_]))
+        label = _smallest_linked(len(cell), *(np.concatenate(x) for x in zip(*sure)))
+        # A group is named after its smallest cell inside the tile.
+        none = np.iinfo(np.int64).max
+        group = np.full(len(cell), none)
+        np.minimum.at(group, label[mine], cell[mine])
+        group = group[label]
+        beyond = np.flatnonzero(~own & (group != none))
+        a, b = (np.concatenate(x) for x in zip(*unsure))
+        a, b = a[label[a] != label[b]], b[label[a] != label[b]]
+
+        def rows(kind, cells, others, **more):
+            return pa.table({"kind": pa.array(np.full(len(cells), kind, np.int8)), "cell": cells, "other": others,
+                             **{c: more.get(c, pa.nulls(len(cells), tile.schema.field(c).type)) for c in ("first", "n")}})
+
+        return pa.concat_tables([
+            rows(_MEMBER, cell[mine], group[mine], first=tile["first"].take(mine), n=tile["n"].take(mine)),
+            rows(_LINK, cell[beyond], group[beyond]), rows(_UNSURE, cell[a], cell[b])])
+    return run
+
+
 def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
                       distance_m: float, refine: int = 4,
                       max_group: int = MAX_GROUP_POSITIONS) -> DataFrame:
@@ -78,59 +146,48 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     side = 0.9 * distance_m / (2.0 * math.sqrt(2.0)) / _METRES_PER_DEGREE
     sub_side = side / refine
     reach_lat = math.degrees(distance_m / EARTH_RADIUS)
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    pts = points.select(F.col(id_col).alias("id"), F.col(lat).cast("double").alias("lat"),
+                        F.col(lon).cast("double").alias("lon"))
     # Sub-cells first; a cell is a block of refine x refine sub-cells.
-    pts = (pts.withColumn("si", F.floor((F.col("lat") + 90.0) / sub_side).cast("long"))
-              .withColumn("sj", F.floor((F.col("lon") + 180.0) / sub_side).cast("long"))
-              .withColumn("ci", F.floor(F.col("si") / refine).cast("long"))
-              .withColumn("cj", F.floor(F.col("sj") / refine).cast("long"))
-              .withColumn("cell", _cell_key(F.col("ci"), F.col("cj")))
-              .withColumn("sub", _cell_key(F.col("si"), F.col("sj"))))
+    si = F.floor((F.col("lat") + 90.0) / sub_side).cast("long")
+    sj = F.floor((F.col("lon") + 180.0) / sub_side).cast("long")
+    ci, cj = F.floor(si / refine).cast("long"), F.floor(sj / refine).cast("long")
     # The binned points feed the cells, the positions and the final labels;
     # writing them once to the checkpoint folder keeps the upstream from
     # being recomputed for each and cuts the lineage.
-    checkpoint_root(points.sparkSession)
-    pts = pts.checkpoint(eager=True)
-    cells = pts.groupBy("cell", "ci", "cj").agg(
+    pts = written(pts.withColumn("cell", _cell_key(ci, cj)), "points")
+    cells = pts.groupBy("cell").agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
         F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    cells = written(cells, "cells")
     # Longitude reach grows with latitude; bound it by the cell's farthest latitude.
     phi = F.least(F.lit(89.999), F.greatest(F.abs("lat0"), F.abs("lat1")) + F.lit(reach_lat + side))
     dlon = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(distance_m / (2 * EARTH_RADIUS)))
                                          / F.cos(F.radians(phi)))))
     k_lat = int(math.floor(reach_lat / side)) + 1
-    k_lon = (F.floor(dlon / side) + 1).cast("int")
-    offs = cells.select(
-        "cell", "ci", "cj", "lat0", "lat1", "lon0", "lon1",
-        F.explode(F.sequence(F.lit(0), F.lit(k_lat))).alias("di"), k_lon.alias("_k"))
-    offs = offs.withColumn("dj", F.explode(F.sequence(-F.col("_k"), F.col("_k"))))
-    offs = offs.filter((F.col("di") > 0) | (F.col("dj") > 0))
-    offs = offs.withColumn("ncell", _cell_key(F.col("ci") + F.col("di"), F.col("cj") + F.col("dj")))
-    other = cells.select(F.col("cell").alias("ncell"), F.col("lat0").alias("nlat0"),
-                         F.col("lat1").alias("nlat1"), F.col("lon0").alias("nlon0"),
-                         F.col("lon1").alias("nlon1"))
-    pairs = offs.join(other.hint("merge"), "ncell")
-    near = (F.col("di") <= 1) & (F.abs(F.col("dj")) <= 1)
-    # Cell pairs that can link, kept once: adjacent ones, and farther ones
-    # whose boxes are within reach.
-    pairs = (pairs.filter(near | (_box_gap_m("", "n") <= F.lit(distance_m)))
-                  .select("cell", "ncell", near.alias("near"))
-                  .checkpoint(eager=True))
-    sure = pairs.filter("near").select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-    touching = connected_components(sure)
-    groups = written(cells.join(touching, cells["cell"] == touching["node"], "left")
-                          .select("cell", F.coalesce("component", "cell").alias("group"), "first", "n"), "groups")
-
-    def with_groups(pairs):
-        other = groups.select(F.col("cell").alias("ncell"), F.col("group").alias("ngroup"))
-        return pairs.join(groups.select("cell", "group"), "cell").join(other, "ncell")
-
-    maybe = written(with_groups(pairs.filter(~F.col("near"))).filter("group != ngroup").select("cell", "ncell"), "pairs")
-
-    # Sub-cell boxes of distinct positions decide most farther pairs without points.
-    spots = pts.select("cell", "sub", "lat", "lon").distinct()
+    cells = cells.withColumns({"k": (F.floor(dlon / side) + 1).cast("long"), "ci": F.shiftright("cell", 32),
+                               "cj": F.col("cell").bitwiseAND((1 << 32) - 1) - (1 << 31)})
+
+    def tile_of(c):
+        return F.floor(c / TILE_CELLS).cast("long")
+
+    # Each cell goes to its own tile and to those below and beside it that it is in reach of.
+    placed = cells.withColumn("ti", F.explode(F.sequence(tile_of(F.col("ci") - k_lat), tile_of(F.col("ci"))))) \
+                  .withColumn("tj", F.explode(F.sequence(tile_of(F.col("cj") - F.col("k")), tile_of(F.col("cj") + F.col("k")))))
+    placed = placed.select(_cell_key(F.col("ti"), F.col("tj")).alias("tile"), "cell", "k", "lat0", "lat1", "lon0", "lon1", "first", "n",
+                           ((F.col("ti") == tile_of(F.col("ci"))) & (F.col("tj") == tile_of(F.col("cj")))).alias("own"))
+    schema = StructType([StructField("kind", ByteType()), StructField("cell", LongType()), StructField("other", LongType()),
+                         StructField("first", cells.schema["first"].dataType), StructField("n", LongType())])
+    tiles = written(placed.groupBy("tile").applyInArrow(_link_tile(distance_m, k_lat), schema), "tiles")
+    groups = tiles.filter(F.col("kind") == _MEMBER).select("cell", F.col("other").alias("group"), "first", "n")
+    other = groups.select(F.col("cell").alias("ncell"), F.col("group").alias("ngroup"))
+    across = tiles.filter(F.col("kind") == _LINK).select(F.col("cell").alias("ncell"), F.col("other").alias("group")) \
+                  .join(other, "ncell").select("group", "ngroup")
+    maybe = tiles.filter(F.col("kind") == _UNSURE).select("cell", F.col("other").alias("ncell"))
+
+    # Sub-cell boxes of distinct positions decide most of the pairs left without points.
+    asked = maybe.select("cell").unionByName(maybe.select(F.col("ncell").alias("cell"))).distinct()
+    spots = written(pts.join(asked, "cell", "left_semi").select("cell", _cell_key(si, sj).alias("sub"), "lat", "lon").distinct(), "spots")
     subs = spots.groupBy("cell", "sub").agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"), F.count(F.lit(1)).alias("n"))
@@ -163,10 +220,13 @@ def distance_clusters(points: DataFrame, id_col: str, lat: str, lon: str,
     checked = (a.select(*keys, "alat", "alon").join(b.select(*keys, "blat", "blon").hint("merge"), keys)
                 .filter(haversine_m("alat", "alon", "blat", "blon") <= F.lit(distance_m))
                 .select(F.col("cell").alias("src"), F.col("ncell").alias("dst")).distinct())
-    links = with_groups(by_box.unionByName(checked).select(F.col("src").alias("cell"), F.col("dst").alias("ncell")))
-    joined = connected_components(links, "group", "ngroup")
-    named = (groups.join(joined, groups["group"] == joined["node"], "left")
-                   .select("cell", F.coalesce("component", "group").alias("component"), "first", "n"))
+    pairs = by_box.unionByName(checked).select(F.col("src").alias("cell"), F.col("dst").alias("ncell"))
+    close = pairs.join(groups.select("cell", "group"), "cell").join(other, "ncell").select("group", "ngroup")
+    joined = connected_components(across.unionByName(close), "group", "ngroup")
+    sums = groups.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    named = written(sums.join(joined, sums["group"] == joined["node"], "left")
+                        .select("group", F.coalesce("component", "group").alias("component"), "first", "n"), "groups")
     sizes = named.groupBy("component").agg(F.min("first").alias("cluster_id"), F.sum("n").alias("cluster_size"))
-    named = written(named.join(sizes, "component").select("cell", "cluster_id", "cluster_size"), "clusters")
+    named = named.select("group", "component").join(sizes, "component").select("group", "cluster_id", "cluster_size")
+    named = groups.select("cell", "group").join(named, "group").select("cell", "cluster_id", "cluster_size")
     return pts.join(named, "cell").select("id", "cluster_id", "cluster_size")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from encinar.functions.geo import haversine_py
+from encinar.operators import clusters
 from encinar.operators.clusters import distance_clusters
 from encinar.operators.graphs import connected_components, follow_pointers
 from encinar.operators.nearest import nearest_points
@@ -70,6 +71,30 @@ def test_clusters_with_dense_spots_and_small_groups(spark):
         assert got == expected, (refine, group)
 
 
+def test_clusters_across_tiles(spark):
+    """A strip of made-up observations over several tiles, north and south of the equator."""
+    rnd = random.Random(12)
+    pts = [(i, rnd.uniform(-0.015, 0.015), rnd.uniform(-0.1, 0.1)) for i in range(700)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in distance_clusters(df, "id", "lat", "lon", 250.0).collect()}
+    assert got == _brute_clusters(pts, 250.0)
+
+
+def test_dense_areas_leave_few_links(spark, monkeypatch):
+    """The search for components gets links between groups of cells, not between cells."""
+    links = []
+
+    def counted(edges, *names):
+        links.append(edges.count())
+        return connected_components(edges, *names)
+
+    monkeypatch.setattr(clusters, "connected_components", counted)
+    grid = spark.range(16_000).selectExpr("id", "20 + 0.0007 * (id div 400) AS lat", "-101 + 0.0007 * (id % 400) AS lon")
+    found = distance_clusters(grid, "id", "lat", "lon", 250.0).select("cluster_id", "cluster_size").distinct().collect()
+    assert [tuple(r) for r in found] == [(0, 16_000)]
+    assert sum(links) < 2_000
+
+
 def test_connected_components_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 300)] + [(1000, 1001)], "src long, dst long")
     labels = {r.node: r.component for r in connected_components(edges).collect()}
