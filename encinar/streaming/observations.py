@@ -31,6 +31,7 @@ def upsert_batch(table: SlicedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch into the current-observation table (idempotent per batch id).
 
     Only the slices holding the batch's ids are read, merged and rewritten.
+    The first batch meets an empty table, so its newest versions are written as they are.
     """
     last = table.committed()
     if last is not None and batch_id <= last:
@@ -39,7 +40,8 @@ def upsert_batch(table: SlicedTable, batch: DataFrame, batch_id: int) -> None:
     try:
         touched = _touched(table, incoming)
         current = table.read(batch.schema, slices=touched)
-        table.write(latest_versions(current.unionByName(incoming)), batch_id)
+        merged = incoming if last is None else latest_versions(current.unionByName(incoming))
+        table.write(merged, batch_id)
         table.commit(batch_id, touched)
     finally:
         incoming.unpersist()

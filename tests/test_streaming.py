@@ -99,6 +99,38 @@ def test_sliced_upsert_rewrites_only_touched_slices(spark, small, scratch):
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
 
 
+def test_first_batch_is_shuffled_once(spark, scratch):
+    plans = []
+
+    class Watched(ST.SlicedTable):
+        def write(self, df, version):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().write(df, version)
+
+    schema = "id long, updated_at long, quality_grade string"
+    rows = [(1, 5, "research"), (1, 4, "casual"), (1, 5, "research"), (25, 1, None), (None, 2, "casual"), (None, 3, None), (-7, 1, "")]
+    table = Watched(spark, os.path.join(scratch, "table"), width=10)
+    ST.upsert_batch(table, spark.createDataFrame(rows, schema), 0)
+    # Its newest versions, once found, are not shuffled again.
+    assert "Exchange" not in plans[0].split("InMemoryTableScan")[0]
+    assert table.manifest() == {-1: 0, 0: 0, 2: 0}
+    newest = {(1, 5, "research"), (25, 1, None), (None, 3, None), (-7, 1, "")}
+    assert sorted(map(tuple, table.read(schema).collect()), key=str) == sorted(newest, key=str)
+    # Later batches meet these rows: an older version changes nothing, a newer one replaces.
+    ST.upsert_batch(table, spark.createDataFrame([(1, 4, "casual"), (25, 2, "research")], schema), 1)
+    newest = newest - {(25, 1, None)} | {(25, 2, "research")}
+    assert sorted(map(tuple, table.read(schema).collect()), key=str) == sorted(newest, key=str)
+
+
+def test_empty_first_batch_leaves_an_empty_table(spark, scratch):
+    schema = "id long, updated_at long, quality_grade string"
+    table = ST.SlicedTable(spark, os.path.join(scratch, "table"))
+    ST.upsert_batch(table, spark.createDataFrame([], schema), 0)
+    assert table.committed() == 0 and table.read(schema).isEmpty()
+    ST.upsert_batch(table, spark.createDataFrame([(1, 5, "research")], schema), 1)
+    assert [tuple(r) for r in table.read(schema).collect()] == [(1, 5, "research")]
+
+
 def test_sliced_counts_match_batch(spark, small, scratch):
     obs, chunks = _chunks(spark, small, 5, seed=9)
     ids = sorted({r.id for r in obs.select("id").collect()})
