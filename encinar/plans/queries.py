duplicate_specimens: shuffle a digest of each row, not the row

Symptom: The search for specimens delivered twice shuffled every full row, over four times the size of its input file, though few specimens have copies.
Evidence: On 609,000 rows (18 MB of Parquet), grouping by all columns wrote 76 MB of shuffle, and counting per id another 4 MB.
Fix: Each row is reduced to its id and the SHA-256 digest of its cells where it is read. One aggregation per id then counts the copies and compares their digests, so "identical" now rests on equal digests instead of equal texts.
Effect: at 1 GB of input CPU 164 -> 158 s, shuffle 0.82 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 455 -> 374 s, shuffle 4.93 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 172 -> 127 s, shuffle 0.81 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -464,13 +464,19 @@ def basis_of_record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_specimens(spark: SparkSession, root: str) -> DataFrame:
-    """Specimen ids delivered more than once, and whether all copies are identical."""
+    """Specimen ids delivered more than once, and whether all copies are identical.
+
+    Most specimens come once, so whole rows are not gathered by id. Copies are
+    compared by the SHA-256 digest of their cells.
+    """
     s = Store(spark, root).specimens
-    variants = s.groupBy(*s.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = variants.groupBy("gbifID").agg(F.sum("_n").alias("copies"),
-                                            F.count(F.lit(1)).alias("_variants"))
-    return (per_id.filter(F.col("copies") > 1)
-                  .select("gbifID", "copies", (F.col("_variants") == 1).alias("identical")))
+    cells = [F.col(c).cast("string") for c in s.columns]
+    # Each text follows its length, so no two different rows spell the same.
+    spelt = F.concat(*[F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in cells])
+    rows = s.select("gbifID", F.unhex(F.sha2(spelt, 256)).alias("_row"))
+    per_id = rows.groupBy("gbifID").agg(F.count(F.lit(1)).alias("copies"),
+                                        (F.min("_row") == F.max("_row")).alias("identical"))
+    return per_id.filter(F.col("copies") > 1)
 
 
 def catalog_number_conflicts(spark: SparkSession, root: str) -> DataFrame:

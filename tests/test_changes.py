@@ -51,3 +51,20 @@ def test_verification_plan_lists_each_record_once_by_distance(spark, small):
 def test_merged_table_has_no_elevation_statistics(spark, small):
     plan = Q.unified_occurrences(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "stddev" not in plan and "mean_elev" not in plan
+
+
+def test_specimen_copies_differ_by_any_cell(spark, scratch):
+    # Made-up rows: the text columns hold odd values on purpose.
+    copies = {1: [("a", "b"), ("a", "b"), ("a", "b")], 2: [("a", "b"), ("a", "b"), ("a", "c")], 3: [(None, "a"), (None, "a")],
+              4: [(None, "a"), ("a", None)], 5: [("", "a"), (None, "a")], 6: [("ab", "c"), ("a", "bc")], 7: [("a", "b")],
+              8: [("-", "1:a"), (None, "1:a")], 9: [("ñ", None), ("n", None)], 10: [("a1:b", ""), ("a", "b")], None: [("a", "b"), ("a", "b")]}
+    rows = [(key, *cells) for key, group in copies.items() for cells in group]
+    spark.createDataFrame(rows, "gbifID long, day string, month string").repartition(3).write.parquet(
+        os.path.join(scratch, "specimens.parquet"))
+    found = Q.duplicate_specimens(spark, scratch)
+    assert {r.gbifID: (r.copies, r.identical) for r in found.collect()} == {
+        key: (len(group), len(set(group)) == 1) for key, group in copies.items() if len(group) > 1}
+    # Rows meet by id in one shuffle, and their texts stay where they were read.
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines()
+                 if "Exchange" in line]
+    assert len(exchanges) == 1 and "month" not in exchanges[0]
