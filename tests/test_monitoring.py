@@ -208,3 +208,20 @@ def test_merged_table_joins_no_lookup_that_it_does_not_need(spark, odd, municipa
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "cell_x" not in plan and "_gx" not in plan
     assert ("_edges" in plan) == municipality
+
+
+def test_changes_of_made_up_observations(spark, scratch):
+    rows = [(1, "2024-01-05", "Quercus a", "needs_id"), (1, "2024-02-03", "Quercus b", "needs_id"),
+            (1, "2024-02-20", "Quercus a", "research"), (1, "2024-03-02", None, "research"), (1, "2024-03-02", None, "research"),
+            (1, "2024-05-01", None, "research"), (2, None, "Quercus c", "research"), (2, "2024-03-10", "Quercus c", None),
+            (None, "2024-03-01", "Quercus a", "research"), (None, "2024-06-01", "Quercus b", "research")]
+    table = spark.createDataFrame(rows, "id long, updated_at string, scientific_name string, quality_grade string")
+    table.selectExpr("id", "CAST(updated_at AS timestamp) AS updated_at", "scientific_name", "quality_grade").write.parquet(
+        os.path.join(scratch, "observations.parquet"))
+    found = M.bimonthly_changes(spark, scratch)
+    assert {str(r[0]): tuple(r)[1:] for r in found.collect()} == {
+        "None": (1, 0, 0, 1, 1), "2024-01-01": (1, 0, 0, 2, 2), "2024-03-01": (1, 1, 1, 3, 2), "2024-05-01": (0, 1, 0, 3, 2)}
+    # The shuffle that brings an observation's periods together holds only what is compared.
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    sent = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(id#\d+L, \d+\)", plan)
+    assert sent and {re.sub(r"#\d+L?", "", columns) for columns in sent} == {"id, period_start, scientific_name, quality_grade"}
